@@ -183,18 +183,18 @@ def order_billed_totals(suffixed: DataFrame) -> DataFrame:
     )
 
 
-def reconciliation_rows(
+def order_rows(
     charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
 ) -> DataFrame:
-    """Narrow reconciliation rows: one per kept line and shipment of equal final reference.
+    """Unnumbered reconciliation rows with their line and shipment positions.
 
-    Columns: ``report_row, line_id, tracking_number, final_ref, billed_fee,
-    recorded_fee``.  A line without a matching shipment gives one row with a
-    null fee.  Only the first row of a final reference carries money.
+    Columns: ``line_id, tracking_number, final_ref, line_pos, ship_pos,
+    order_first, billed_fee, recorded_fee``.
     """
     suffixed = suffix_references(kept_lines(charges))
     ships = repair_shipment_references(
-        suffixed, shipments.select("shipment_id", "exported_at", "tracking_number", "order_number", "carrier_fee")
+        suffixed,
+        shipments.select("shipment_id", "exported_at", "tracking_number", "order_number", "carrier_fee"),
     )
     ships = with_position(
         ships.select("shipment_id", "exported_at", "final_ref", "carrier_fee"),
@@ -216,7 +216,7 @@ def reconciliation_rows(
     )
     rows = (
         suffixed.select("line_id", "tracking_number", "final_ref", "line_pos")
-        .join(ships.select("final_ref", "ship_pos", "carrier_fee"), "final_ref", "left")
+        .join(ships.select("final_ref", "ship_pos"), "final_ref", "left")
         .join(first_line, "final_ref")
         .join(orders, "final_ref")
         .join(first_ship, "final_ref", "left")
@@ -225,19 +225,57 @@ def reconciliation_rows(
         F.col("ship_pos").isNull() | (F.col("ship_pos") == F.col("_first_ship_pos"))
     )
     zero = F.lit(0).cast(MONEY)
-    rows = rows.select(
+    return rows.select(
         "line_id",
         "tracking_number",
         "final_ref",
         "line_pos",
         "ship_pos",
+        is_first.alias("order_first"),
         F.when(is_first, F.col("_order_billed")).otherwise(zero).cast(MONEY).alias("billed_fee"),
         F.when(is_first, F.col("_first_fee")).otherwise(zero).cast(MONEY).alias("recorded_fee"),
     )
+
+
+def reconciliation_rows(
+    charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
+) -> DataFrame:
+    """Narrow reconciliation rows: one per kept line and shipment of equal final reference.
+
+    Columns: ``report_row, line_id, tracking_number, final_ref, order_first,
+    billed_fee, recorded_fee``.  A line without a matching shipment gives one
+    row with a null fee.  Only the first row of a final reference carries
+    money; later rows read 0 and 0.  Rows are numbered by line, then shipment.
+    """
+    rows = order_rows(charges, shipments, count_package_once)
     numbered = with_position(rows, ["line_pos", "ship_pos"], "report_row")
     return numbered.drop("line_pos", "ship_pos")
 
 
+def order_outcomes(
+    charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
+) -> DataFrame:
+    """One row per final reference: the first report row of the order, with its account.
+
+    Columns: ``final_ref, line_id, account_number, tracking_number,
+    billed_fee, recorded_fee, recorded_text, fee_match, difference``.
+    Continuation rows (always 0 and 0) are not orders and are left out.
+    """
+    firsts = order_rows(charges, shipments, count_package_once).where("order_first")
+    accounts = charges.where(kept_line_filter()).select("line_id", "account_number")
+    return with_fee_columns(firsts.join(accounts, "line_id")).select(
+        "final_ref",
+        "line_id",
+        "account_number",
+        "tracking_number",
+        "billed_fee",
+        "recorded_fee",
+        "recorded_text",
+        "fee_match",
+        "difference",
+    )
+
+
 def with_fee_columns(rows: DataFrame) -> DataFrame:
     """Add ``recorded_text``, ``fee_match`` and ``difference`` to rows with both fees."""
     return rows.withColumns(
