@@ -12,7 +12,7 @@ import pandas as pd
 
 
 def canonical(value):
-    if value is None:
+    if value is None or value is pd.NA or value is pd.NaT:
         return None
     if isinstance(value, float):
         if math.isnan(value):
