@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension table (rows) that is ever broadcast on purpose.
@@ -30,7 +30,7 @@ def enrich(
     right: DataFrame,
     left_on: str,
     right_on: str,
-    columns: Sequence[str],
+    columns: Sequence[str | Column],
     match_null_keys: bool = True,
 ) -> DataFrame:
     """Left-join ``columns`` of ``right`` onto ``left`` where the keys are equal.
@@ -41,7 +41,7 @@ def enrich(
     match nothing (SQL semantics), which avoids a null-key hot spot.
     """
     key = "_enrich_key"
-    r = right.select(F.col(right_on).alias(key), *[F.col(c) for c in columns])
+    r = right.select(F.col(right_on).alias(key), *[F.col(c) if isinstance(c, str) else c for c in columns])
     lk = F.col(left_on)
     cond = lk.eqNullSafe(r[key]) if match_null_keys else lk == r[key]
     return left.join(r, cond, "left").drop(key)

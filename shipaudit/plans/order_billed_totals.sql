@@ -1,6 +1,6 @@
 -- Billed total per final reference: per kept line, and counting each package once.
 WITH totals AS (
-    SELECT tracking_number, sum(net_amount) AS package_total
+    SELECT tracking_number, coalesce(sum(net_amount), 0) AS package_total
     FROM charge_lines WHERE tracking_number IS NOT NULL GROUP BY tracking_number
 ),
 kept AS (

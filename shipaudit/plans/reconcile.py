@@ -71,6 +71,10 @@ REPORT_COLUMNS = [
     *PARTY_COLUMNS,
 ]
 
+# Order of shipment records: by id and export time; the remaining columns only
+# break ties between rows that share both, so results are reproducible.
+SHIPMENT_ORDER = ["shipment_id", "exported_at", "carrier_fee", "order_number", "tracking_number"]
+
 # Invoice columns carried into the report beside the computed ones.
 LINE_DETAIL_COLUMNS = [
     "account_number",
@@ -196,11 +200,7 @@ def order_rows(
         suffixed,
         shipments.select("shipment_id", "exported_at", "tracking_number", "order_number", "carrier_fee"),
     )
-    ships = with_position(
-        ships.select("shipment_id", "exported_at", "final_ref", "carrier_fee"),
-        ["shipment_id", "exported_at"],
-        "ship_pos",
-    )
+    ships = with_position(ships, SHIPMENT_ORDER, "ship_pos").select("final_ref", "carrier_fee", "ship_pos")
     totals_col = "package_billed_total" if count_package_once else "billed_total"
     orders = order_billed_totals(suffixed).select(
         "final_ref", F.col(totals_col).alias("_order_billed")
