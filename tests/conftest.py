@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         SparkSession.builder.master("local[4]")
         .appName("shipaudit-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
