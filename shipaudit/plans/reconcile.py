@@ -37,6 +37,7 @@ from shipaudit.functions import (
     splittable_reference,
 )
 from shipaudit.operators import with_position
+from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
 ADDRESS_FIELDS = [
@@ -139,7 +140,9 @@ def suffix_references(kept: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("ref_lines"), F.min("line_pos").alias("_ref_first_pos")
     )
     countdown = F.col("ref_lines") - (F.col("line_pos") - F.col("_ref_first_pos"))
-    return (
+    # Checkpointed once: the totals, the shipment repair and the report rows
+    # all read these lines, and must see the same suffixes.
+    return materialize(
         ordered.join(per_ref, "ref")
         .withColumn(
             "final_ref",
@@ -190,39 +193,42 @@ def order_billed_totals(suffixed: DataFrame) -> DataFrame:
 def order_rows(
     charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
 ) -> DataFrame:
-    """Unnumbered reconciliation rows with their line and shipment positions.
-
-    Columns: ``line_id, tracking_number, final_ref, line_pos, ship_pos,
-    order_first, billed_fee, recorded_fee``.
+    """Unnumbered reconciliation rows with their order keys.
+
+    Columns: ``line_id, tracking_number, final_ref, line_pos, ship_key,
+    copy, order_first, billed_fee, recorded_fee``.  Shipment rows that are
+    exact copies under the shipment order are collapsed into one group with
+    a copy count (a map-side-combined aggregation) and expanded again after
+    the join, so every shipment row still gives its own report row and the
+    order (line_pos, ship_key, copy) is total without a global numbering of
+    the shipment export.
     """
     suffixed = suffix_references(kept_lines(charges))
-    ships = repair_shipment_references(
-        suffixed,
-        shipments.select("shipment_id", "exported_at", "tracking_number", "order_number", "carrier_fee"),
+    ships = repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER))
+    groups = ships.groupBy("final_ref", F.struct(*SHIPMENT_ORDER).alias("ship_key")).agg(
+        F.count(F.lit(1)).alias("_copies")
     )
-    ships = with_position(ships, SHIPMENT_ORDER, "ship_pos").select("final_ref", "carrier_fee", "ship_pos")
     totals_col = "package_billed_total" if count_package_once else "billed_total"
     orders = order_billed_totals(suffixed).select(
         "final_ref", F.col(totals_col).alias("_order_billed")
     )
     first_line = suffixed.groupBy("final_ref").agg(F.min("line_pos").alias("_first_line_pos"))
     first_ship = (
-        ships.where(F.col("final_ref").isNotNull())
+        groups.where(F.col("final_ref").isNotNull())
         .groupBy("final_ref")
-        .agg(
-            F.min("ship_pos").alias("_first_ship_pos"),
-            F.min_by("carrier_fee", "ship_pos").alias("_first_fee"),
-        )
+        .agg(F.min("ship_key").alias("_first_ship_key"))
     )
     rows = (
         suffixed.select("line_id", "tracking_number", "final_ref", "line_pos")
-        .join(ships.select("final_ref", "ship_pos"), "final_ref", "left")
+        .join(groups, "final_ref", "left")
         .join(first_line, "final_ref")
         .join(orders, "final_ref")
         .join(first_ship, "final_ref", "left")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)))))
     )
     is_first = (F.col("line_pos") == F.col("_first_line_pos")) & (
-        F.col("ship_pos").isNull() | (F.col("ship_pos") == F.col("_first_ship_pos"))
+        F.col("ship_key").isNull()
+        | ((F.col("ship_key") == F.col("_first_ship_key")) & (F.col("copy") == 1))
     )
     zero = F.lit(0).cast(MONEY)
     return rows.select(
@@ -230,10 +236,11 @@ def order_rows(
         "tracking_number",
         "final_ref",
         "line_pos",
-        "ship_pos",
+        "ship_key",
+        "copy",
         is_first.alias("order_first"),
         F.when(is_first, F.col("_order_billed")).otherwise(zero).cast(MONEY).alias("billed_fee"),
-        F.when(is_first, F.col("_first_fee")).otherwise(zero).cast(MONEY).alias("recorded_fee"),
+        F.when(is_first, F.col("ship_key.carrier_fee")).otherwise(zero).cast(MONEY).alias("recorded_fee"),
     )
 
 
@@ -248,8 +255,8 @@ def reconciliation_rows(
     money; later rows read 0 and 0.  Rows are numbered by line, then shipment.
     """
     rows = order_rows(charges, shipments, count_package_once)
-    numbered = with_position(rows, ["line_pos", "ship_pos"], "report_row")
-    return numbered.drop("line_pos", "ship_pos")
+    numbered = with_position(rows, ["line_pos", "ship_key", "copy"], "report_row")
+    return numbered.drop("line_pos", "ship_key", "copy")
 
 
 def order_outcomes(
