@@ -288,14 +288,33 @@ def unrecorded_packages(spark: SparkSession, root: str) -> DataFrame:
     return never_recorded(_charges(spark, root), _shipments(spark, root))
 
 
-def approx_packages(charges: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Estimated distinct packages per account and invoice month (HyperLogLog++)."""
+def package_sketches(charges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """A mergeable distinct-package sketch per account and invoice month.
+
+    Sketches of different months or files combine with ``hll_union_agg``, so
+    a dashboard over the full history never rescans old invoices.
+    """
     return charges.groupBy("account_number", invoice_month()).agg(
-        F.approx_count_distinct("tracking_number", relative_sd).cast("double").alias("packages_estimate"),
+        F.hll_sketch_agg("tracking_number", lg_k).alias("package_sketch"),
         F.count(F.lit(1)).alias("line_count"),
     )
 
 
+def approx_packages(charges: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct packages per account and invoice month.
+
+    DataSketches HLL with ``2^lg_k`` registers: small groups are counted
+    exactly (the sketch keeps a list of hashes until it fills up), large ones
+    with about 0.8% standard error.
+    """
+    return package_sketches(charges, lg_k).select(
+        "account_number",
+        "invoice_month",
+        F.hll_sketch_estimate("package_sketch").cast("double").alias("packages_estimate"),
+        "line_count",
+    )
+
+
 def approx_packages_per_account(spark: SparkSession, root: str) -> DataFrame:
     return approx_packages(_charges(spark, root))
 
