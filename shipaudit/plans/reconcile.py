@@ -72,6 +72,14 @@ REPORT_COLUMNS = [
     *PARTY_COLUMNS,
 ]
 
+# Types of detail columns a feed may lack (they are then reported as null).
+DETAIL_TYPES = {
+    "invoice_date": "date",
+    "transaction_date": "date",
+    "entered_weight": "double",
+    "billed_weight": "double",
+}
+
 # Order of shipment records: by id and export time; the remaining columns only
 # break ties between rows that share both, so results are reproducible.
 SHIPMENT_ORDER = ["shipment_id", "exported_at", "carrier_fee", "order_number", "tracking_number"]
@@ -303,7 +311,13 @@ def reconcile(
     once, however many kept lines it has under the reference.
     """
     rows = with_fee_columns(reconciliation_rows(charges, shipments, count_package_once))
-    details = charges.where(kept_line_filter()).select("line_id", *LINE_DETAIL_COLUMNS)
+    details = charges.where(kept_line_filter()).select(
+        "line_id",
+        *[
+            F.col(c) if c in charges.columns else F.lit(None).cast(DETAIL_TYPES.get(c, "string")).alias(c)
+            for c in LINE_DETAIL_COLUMNS
+        ],
+    )
     report = rows.join(details, "line_id")
     return report.select(
         *[

@@ -47,16 +47,15 @@ def run_stamp(ts) -> str:
     return ts.strftime(RUN_STAMP_FORMAT)
 
 
-def write_run(df: DataFrame, root: str, stamp: str) -> None:
-    """Store one run of a report under ``root/run_ts=<stamp>``.
+def write_run(df: DataFrame, root: str, stamp: str, order_by: list[str] | None = None) -> str:
+    """Store one run of a report as ``root/run_ts=<stamp>``; returns the run folder.
 
-    Dynamic partition overwrite replaces only this run's folder, so earlier
-    runs stay untouched and readable while a new run is written (the new
-    folder appears when the write commits).
+    Only that folder is replaced, so earlier runs stay untouched and readable
+    while a new run is written; a run appears when its write commits.
     """
-    csv_writer(df.withColumn("run_ts", F.lit(stamp))).option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("run_ts").mode("overwrite").csv(root)
+    path = f"{root.rstrip('/')}/run_ts={stamp}"
+    write_report(df, path, order_by=order_by)
+    return path
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
