@@ -38,32 +38,42 @@ def packages(charges: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
+def _jump(labels: DataFrame) -> DataFrame:
+    """Pointer jumping: a node takes the label of its label when that is smaller."""
+    target = labels.select(F.col("tracking_number").alias("_node"), F.col("label").alias("_jump"))
+    return labels.join(target, labels["label"] == target["_node"], "left").select(
+        *[c for c in labels.columns if c != "label"],
+        F.least("label", F.coalesce("_jump", "label")).alias("label"),
+    )
+
+
 def connected_packages(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """``tracking_number, cluster_id, cluster_size``: the least tracking number of each component."""
+    """``tracking_number, cluster_id, cluster_size``: the least tracking number of each component.
+
+    Labels start at the least package of any key a node shares, then each
+    round lets every key offer the least label among its packages, takes the
+    smaller label, and jumps pointers once.  Rounds stop when no label
+    changed; each round's labels are written to the checkpoint folder.
+    """
     edges = materialize(edges)
-    labels = materialize(nodes.select("tracking_number", F.col("tracking_number").alias("label")))
-    while True:
-        key_labels = (
-            edges.join(labels, "tracking_number").groupBy("key").agg(F.min("label").alias("key_label"))
+    key_min = edges.groupBy("key").agg(F.min("tracking_number").alias("_key_min"))
+    start = edges.join(key_min, "key").groupBy("tracking_number").agg(F.min("_key_min").alias("_start"))
+    labels = materialize(
+        nodes.join(start, "tracking_number", "left").select(
+            "tracking_number", F.least("tracking_number", F.coalesce("_start", "tracking_number")).alias("label")
         )
+    )
+    while True:
+        key_labels = edges.join(labels, "tracking_number").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = edges.join(key_labels, "key").groupBy("tracking_number").agg(F.min("key_label").alias("offer"))
         stepped = labels.join(offered, "tracking_number", "left").select(
-            "tracking_number", F.least("label", F.coalesce("offer", "label")).alias("label")
-        )
-        # Pointer jumping: a node may take the label of its label.
-        jump = stepped.select(F.col("tracking_number").alias("_node"), F.col("label").alias("_jump"))
-        updated = stepped.join(jump, stepped["label"] == jump["_node"], "left").select(
-            "tracking_number", F.least("label", F.coalesce("_jump", "label")).alias("label")
-        )
-        updated = materialize(updated)
-        changed = (
-            updated.join(labels.withColumnRenamed("label", "_old"), "tracking_number")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
+            "tracking_number",
+            F.col("label").alias("_previous"),
+            F.least("label", F.coalesce("offer", "label")).alias("label"),
         )
-        labels = updated
-        if changed == 0:
+        updated = materialize(_jump(stepped).withColumn("_changed", F.col("label") != F.col("_previous")))
+        labels = updated.select("tracking_number", "label")
+        if updated.where("_changed").limit(1).count() == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(

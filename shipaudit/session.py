@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,14 +29,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` eagerly into the session's checkpoint folder.
+    """Write ``df`` once as a parquet table in the checkpoint folder and read it back.
 
     Used where later steps must see one fixed evaluation of a plan (row
-    positions, shared branches) and to cut long lineages so that a lost
-    executor recomputes from the checkpoint instead of from the scans.
+    positions, shared branches) and to cut long lineages, so that a lost
+    executor recomputes from the written table instead of from the scans.
+    Unlike ``checkpoint()``, the plan runs once, and later readers get
+    column pruning and filter pushdown on the written table.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def local_session(app_name: str = "shipaudit", cores: str = "*", partitions: int = 8) -> SparkSession:
