@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipaudit.operators import bounded_broadcast
 from shipaudit.sources.tables import read_table
 
 # Share of packages held out from training, chosen by tracking number.
@@ -67,7 +68,7 @@ def _fit(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
 
 
 def fit_charge_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lines per (service, zone), per service, and overall."""
+    """Lines per (service, zone), per service, and overall (a single row)."""
     return (
         _fit(train, ["charge_description", "zone"], "g"),
         _fit(train, ["charge_description"], "s"),
@@ -78,14 +79,15 @@ def fit_charge_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
 def predict_charges(rows: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
     """Add ``predicted``: the most specific fitted line available for each row."""
     by_group, by_service, overall = model
-    joined = (
-        rows.join(F.broadcast(by_service), "charge_description", "left")
-        .join(by_group, ["charge_description", "zone"], "left")
-        .join(F.broadcast(overall), how="left")
+    line = overall.first()
+    o_a = F.lit(line["o_a"] if line else None).cast("double")
+    o_b = F.lit(line["o_b"] if line else None).cast("double")
+    joined = rows.join(bounded_broadcast(by_service), "charge_description", "left").join(
+        by_group, ["charge_description", "zone"], "left"
     )
-    a = F.coalesce(F.col("g_a"), F.col("s_a"), F.col("o_a"))
-    b = F.coalesce(F.col("g_b"), F.col("s_b"), F.col("o_b"))
-    return joined.withColumn("predicted", a + b * F.col("x")).drop("g_a", "g_b", "s_a", "s_b", "o_a", "o_b")
+    a = F.coalesce(F.col("g_a"), F.col("s_a"), o_a)
+    b = F.coalesce(F.col("g_b"), F.col("s_b"), o_b)
+    return joined.withColumn("predicted", a + b * F.col("x")).drop("g_a", "g_b", "s_a", "s_b")
 
 
 def expected_charges(charges: DataFrame) -> DataFrame:
