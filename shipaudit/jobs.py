@@ -21,7 +21,7 @@ from shipaudit.plans.express import drop_blank_first_column, order_totals
 from shipaudit.plans.manifest import merge_master, normalize
 from shipaudit.plans.reconcile import reconcile
 from shipaudit.plans.rerate import quarantine_orders, rerate
-from shipaudit.schemas import typed_feed
+from shipaudit.schemas import FEEDS, conform, positional_invoice, typed_feed
 from shipaudit.sources import LATIN1, UTF8, read_feed, write_report, write_run
 from shipaudit.sources.sinks import run_stamp
 from shipaudit.sources.versioned import current_version, publish, read_current
@@ -42,6 +42,16 @@ def with_file_position(df: DataFrame, position: str | None) -> DataFrame:
     return with_position(df, ["source_file"] + (["source_row"] if "source_row" in df.columns else []), position)
 
 
+def read_carrier_invoice(spark: SparkSession, path: str) -> DataFrame:
+    """Charge lines from a carrier invoice folder, by header names or, failing that, by position."""
+    raw = read_feed(spark, path)
+    conformed = conform(raw)
+    required = FEEDS["charge_lines"][0]
+    if any(c not in conformed.columns for c in required):
+        conformed = positional_invoice(raw)
+    return with_file_position(typed_feed(conformed, "charge_lines"), "line_id")
+
+
 def reconcile_files(
     spark: SparkSession,
     charges_path: str,
@@ -51,7 +61,7 @@ def reconcile_files(
     count_package_once: bool = False,
 ) -> str:
     """Reconcile a carrier invoice against a shipment export; keep the report as a stamped run."""
-    charges = read_typed(spark, charges_path, "charge_lines", position="line_id")
+    charges = read_carrier_invoice(spark, charges_path)
     shipments = read_typed(spark, shipments_path, "shipment_records", position="shipment_id")
     if "exported_at" not in shipments.columns:
         shipments = shipments.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))

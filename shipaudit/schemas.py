@@ -9,6 +9,7 @@ checked and only its measures are cast.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shipaudit.sources.csv import cast_columns, require_columns
 
@@ -81,6 +82,22 @@ HEADER_MAP = {
 # carrier invoice sheet of at least 82 columns, in report order.
 CARRIER_INVOICE_POSITIONS = [2, 4, 11, 5, 15, 20, 26, 28, 33, 52, 66, 67, 68, 69, 70, 71, 72, 73, 74, 75, 76, 77, 78, 79, 80, 81]
 
+# Names of those 26 columns, in the same order.
+CARRIER_INVOICE_NAMES = [
+    "account_number",
+    "invoice_date",
+    "transaction_date",
+    "invoice_number",
+    "shipment_reference_number_1",
+    "tracking_number",
+    "entered_weight",
+    "billed_weight",
+    "zone",
+    "net_amount",
+    *[f"{party}_{field}" for party in ("sender", "receiver") for field in (
+        "name", "company_name", "address_line_1", "address_line_2", "city", "state", "postal", "country")],
+]
+
 MONEY = "decimal(18,2)"
 
 # Per feed: columns a job cannot run without, and measure types to cast.
@@ -128,3 +145,16 @@ def select_positions(df: DataFrame, positions: list[int], data_columns: list[str
     """Keep columns by zero-based position among ``data_columns`` (default: all)."""
     cols = data_columns or df.columns
     return df.select(*[cols[i] for i in positions])
+
+
+def positional_invoice(df: DataFrame, keep: list[str] = ("source_file", "source_row")) -> DataFrame:
+    """The 26 reconciliation columns of a carrier invoice sheet, taken by position and named.
+
+    Carrier invoice sheets carry 82 or more columns whose header text varies
+    between carriers and exports; their positions do not.
+    """
+    data = [c for c in df.columns if c not in keep]
+    if len(data) <= max(CARRIER_INVOICE_POSITIONS):
+        raise ValueError(f"a carrier invoice sheet needs at least {max(CARRIER_INVOICE_POSITIONS) + 1} columns")
+    picked = [F.col(data[i]).alias(n) for i, n in zip(CARRIER_INVOICE_POSITIONS, CARRIER_INVOICE_NAMES)]
+    return df.select(*[c for c in keep if c in df.columns], *picked)

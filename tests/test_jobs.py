@@ -51,3 +51,23 @@ def test_manifest_master_versions(spark, scratch):
     assert (v1, v2) == (1, 2)
     master = jobs.read_master_table(spark, f"{scratch}/master").collect()
     assert [(r.market_order_id, r.tracking_number, r.markup_cost) for r in master] == [("M1", "`222", "7.50")]
+
+
+def test_wide_invoice_sheet_is_read_by_position(spark, scratch):
+    from shipaudit.jobs import read_carrier_invoice
+    from shipaudit.schemas import CARRIER_INVOICE_POSITIONS
+
+    width = 84
+    header = [f"Col {i}" for i in range(width)]
+    row = [None] * width
+    values = {2: "ACC9", 5: "INV9", 15: "PO7654321", 20: "1Z9", 26: "2.5", 52: "8.80", 66: "Ship Desk"}
+    for i, v in values.items():
+        row[i] = v
+    os.makedirs(f"{scratch}/wide")
+    with open(f"{scratch}/wide/invoice.xlsx", "wb") as fh:
+        fh.write(workbook([header, row]))
+    got = read_carrier_invoice(spark, f"{scratch}/wide").first()
+    assert (got.account_number, got.invoice_number, got.shipment_reference_number_1, got.tracking_number) == (
+        "ACC9", "INV9", "PO7654321", "1Z9")
+    assert got.entered_weight == 2.5 and str(got.net_amount) == "8.80" and got.sender_name == "Ship Desk"
+    assert got.line_id == 1 and len(CARRIER_INVOICE_POSITIONS) == 26
