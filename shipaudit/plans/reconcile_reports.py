@@ -186,3 +186,33 @@ def overbilling_by_account(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(-F.sum(F.when(d < 0, d)), F.lit(0)).cast(MONEY).alias("overbilled_amount"),
         F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).cast(MONEY).alias("underbilled_amount"),
     )
+
+
+def disputes_by_invoice(charges: DataFrame, shipments: DataFrame) -> DataFrame:
+    """Reconciliation outcome per carrier invoice, to file one dispute per invoice.
+
+    An order belongs to the invoice of its first report row.  Per
+    (account_number, invoice_number): orders, mismatched orders with a
+    record, orders without a record, the billed total of its orders, and the
+    money over- and underbilled (both positive).
+    """
+    firsts = with_fee_columns(order_rows(charges, shipments).where("order_first"))
+    invoices = charges.where(kept_line_filter()).select("line_id", "account_number", "invoice_number")
+    d = F.col("difference")
+    recorded = F.col("recorded_fee").isNotNull()
+    return (
+        firsts.join(invoices, "line_id")
+        .groupBy("account_number", "invoice_number")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.count(F.when((F.col("fee_match") == "No") & recorded, 1)).alias("mismatched_orders"),
+            F.count(F.when(~recorded, 1)).alias("unrecorded_orders"),
+            F.coalesce(F.sum("billed_fee"), F.lit(0)).cast(MONEY).alias("billed_total"),
+            F.coalesce(-F.sum(F.when(d < 0, d)), F.lit(0)).cast(MONEY).alias("overbilled_amount"),
+            F.coalesce(F.sum(F.when(d > 0, d)), F.lit(0)).cast(MONEY).alias("underbilled_amount"),
+        )
+    )
+
+
+def invoice_disputes(spark: SparkSession, root: str) -> DataFrame:
+    return disputes_by_invoice(_charges(spark, root), _shipments(spark, root))

@@ -289,3 +289,33 @@ def quarantine_orders(orders: DataFrame, card: DataFrame) -> tuple[DataFrame, Da
     issues = order_issues(orders, card)
     bad = issues.select("order_row").distinct()
     return issues, orders.join(bad, "order_row", "left_anti")
+
+
+def band_mismatches(invoice: DataFrame, orders: DataFrame, card: DataFrame) -> DataFrame:
+    """Re-rated packages whose invoice weight falls in another band than the order's weight.
+
+    ``order_band_amount`` is the card price at the order's band (what
+    re-rating charges); ``invoice_band_amount`` the price at the band of the
+    weight the consolidator invoiced; ``price_difference`` is invoice band
+    minus order band, null when either band is not on the card.
+    """
+    rerated = rerate(invoice, orders, card).where(
+        F.col("package_weight_converted2").isNotNull()
+        & (F.col("package_weight_converted2") != F.col("package_weight_converted"))
+    )
+    priced = price_lookup(rerated, card, "pricing_zone", "package_weight_converted2", "service_type")
+    return priced.select(
+        "invoice_row",
+        "order_row",
+        "pricing_zone",
+        "service_type",
+        F.col("package_weight_converted").alias("order_band"),
+        F.col("package_weight_converted2").alias("invoice_band"),
+        F.col("total_price_amount").alias("order_band_amount"),
+        F.col("_card_amount").alias("invoice_band_amount"),
+        (F.col("_card_amount") - F.col("total_price_amount")).cast(MONEY).alias("price_difference"),
+    )
+
+
+def rerate_band_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return band_mismatches(*_feeds(spark, root))

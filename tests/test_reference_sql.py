@@ -31,6 +31,7 @@ JOBS = {
     "billing_mismatches": reconcile_reports.billing_mismatches,
     "reconcile_summary": reconcile_reports.reconcile_summary,
     "overbilling_by_account": reconcile_reports.overbilling_by_account,
+    "invoice_disputes": reconcile_reports.invoice_disputes,
     "rate_card_scan": rerate.rate_card_scan,
     "rate_lookup": rerate.rate_lookup_report,
     "rerate_invoice": rerate.rerate_invoice,
@@ -38,6 +39,7 @@ JOBS = {
     "rate_card_misses": rerate.rate_card_misses,
     "rerate_variance": rerate.rerate_variance,
     "validate_parcel_orders": rerate.validate_parcel_orders,
+    "rerate_band_mismatch": rerate.rerate_band_mismatch,
     "normalize_manifest": manifest.normalize_manifest,
     "split_packed": manifest.split_packed_report,
     "guard_identifier_list": manifest.guard_identifier_list_report,
