@@ -4,7 +4,6 @@ import math
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from shipaudit.functions import guard_identifier_list, weight_band
 from shipaudit.operators import keep_first, with_position
