@@ -188,13 +188,21 @@ def order_billed_totals(suffixed: DataFrame) -> DataFrame:
     with k kept lines under one reference counts k times);
     ``package_billed_total`` adds each distinct tracking number once.
     """
+    return _order_totals(suffixed).drop("first_line_pos")
+
+
+def _order_totals(suffixed: DataFrame) -> DataFrame:
+    """Order totals plus ``first_line_pos``, the position of the order's first kept line."""
     per_package = suffixed.groupBy("final_ref", "tracking_number").agg(
-        F.count(F.lit(1)).alias("_lines"), F.max("package_total").alias("_total")
+        F.count(F.lit(1)).alias("_lines"),
+        F.max("package_total").alias("_total"),
+        F.min("line_pos").alias("_first"),
     )
     return per_package.groupBy("final_ref").agg(
         F.sum("_lines").cast("bigint").alias("line_count"),
         round_money(F.sum(F.col("_total") * F.col("_lines"))).alias("billed_total"),
         round_money(F.sum("_total")).alias("package_billed_total"),
+        F.min("_first").alias("first_line_pos"),
     )
 
 
@@ -217,10 +225,11 @@ def order_rows(
         F.count(F.lit(1)).alias("_copies")
     )
     totals_col = "package_billed_total" if count_package_once else "billed_total"
-    orders = order_billed_totals(suffixed).select(
-        "final_ref", F.col(totals_col).alias("_order_billed")
+    orders = _order_totals(suffixed).select(
+        "final_ref",
+        F.col(totals_col).alias("_order_billed"),
+        F.col("first_line_pos").alias("_first_line_pos"),
     )
-    first_line = suffixed.groupBy("final_ref").agg(F.min("line_pos").alias("_first_line_pos"))
     first_ship = (
         groups.where(F.col("final_ref").isNotNull())
         .groupBy("final_ref")
@@ -229,7 +238,6 @@ def order_rows(
     rows = (
         suffixed.select("line_id", "tracking_number", "final_ref", "line_pos")
         .join(groups, "final_ref", "left")
-        .join(first_line, "final_ref")
         .join(orders, "final_ref")
         .join(first_ship, "final_ref", "left")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)))))
