@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from shipaudit.functions import MONEY, reference_as_text, round_money
 from shipaudit.plans.reconcile import (
     kept_line_filter,
+    kept_lines,
     order_billed_totals,
     order_outcomes,
+    order_rows,
     package_totals,
     repair_shipment_references,
     suffix_references,
-    kept_lines,
-    order_rows,
     with_fee_columns,
 )
 from shipaudit.sources.tables import read_table
