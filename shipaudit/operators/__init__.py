@@ -3,8 +3,14 @@
 from shipaudit.operators.aggregates import first_by, keep_first, key_counts
 from shipaudit.operators.joins import bounded_broadcast, enrich, row_count_at_most
 from shipaudit.operators.ordering import with_position
+from shipaudit.operators.skew import MAX_GROUP_ROWS, hot_keys, replicate, salt_rows, salted_join
 
 __all__ = [
+    "MAX_GROUP_ROWS",
+    "hot_keys",
+    "replicate",
+    "salt_rows",
+    "salted_join",
     "bounded_broadcast",
     "enrich",
     "first_by",

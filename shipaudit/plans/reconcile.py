@@ -36,7 +36,8 @@ from shipaudit.functions import (
     round_money,
     splittable_reference,
 )
-from shipaudit.operators import with_position
+from shipaudit.operators import MAX_GROUP_ROWS, hot_keys, salt_rows, salted_join, with_position
+from shipaudit.operators.skew import SALT
 from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
@@ -134,24 +135,28 @@ def kept_lines(charges: DataFrame) -> DataFrame:
     return kept.join(totals, "tracking_number")
 
 
-def suffix_references(kept: DataFrame) -> DataFrame:
+def suffix_references(kept: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Add ``line_pos``, ``ref_lines`` and ``final_ref`` to kept lines.
 
     ``line_pos`` is the line's position in (ref, tracking_number, line_id)
     order.  A splittable reference on n lines gives its lines
     ``ref-n`` ... ``ref-1`` in that order; any other reference is its own
     final reference.  The per-reference count and first position come from a
-    map-side-combined aggregation, so a hot reference never sits in one task.
+    map-side-combined aggregation, and are joined back with hot references
+    (more than ``max_group_rows`` lines) spread over several tasks, so a hot
+    reference never sits in one task.
     """
     ordered = with_position(kept, ["ref", "tracking_number", "line_id"], "line_pos")
     per_ref = ordered.groupBy("ref").agg(
         F.count(F.lit(1)).alias("ref_lines"), F.min("line_pos").alias("_ref_first_pos")
     )
     countdown = F.col("ref_lines") - (F.col("line_pos") - F.col("_ref_first_pos"))
+    hot = hot_keys(per_ref, "ref", "ref_lines", max_group_rows)
     # Checkpointed once: the totals, the shipment repair and the report rows
     # all read these lines, and must see the same suffixes.
     return materialize(
-        ordered.join(per_ref, "ref")
+        salted_join(ordered, per_ref, "ref", hot, "line_pos")
+        .drop(SALT)
         .withColumn(
             "final_ref",
             F.when(
@@ -207,7 +212,10 @@ def _order_totals(suffixed: DataFrame) -> DataFrame:
 
 
 def order_rows(
-    charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
+    charges: DataFrame,
+    shipments: DataFrame,
+    count_package_once: bool = False,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Unnumbered reconciliation rows with their order keys.
 
@@ -217,29 +225,33 @@ def order_rows(
     a copy count (a map-side-combined aggregation) and expanded again after
     the join, so every shipment row still gives its own report row and the
     order (line_pos, ship_key, copy) is total without a global numbering of
-    the shipment export.
+    the shipment export.  Final references with more than
+    ``max_group_rows`` lines are spread over several tasks in the joins.
     """
-    suffixed = suffix_references(kept_lines(charges))
+    suffixed = suffix_references(kept_lines(charges), max_group_rows)
     ships = repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER))
     groups = ships.groupBy("final_ref", F.struct(*SHIPMENT_ORDER).alias("ship_key")).agg(
         F.count(F.lit(1)).alias("_copies")
     )
     totals_col = "package_billed_total" if count_package_once else "billed_total"
-    orders = _order_totals(suffixed).select(
-        "final_ref",
-        F.col(totals_col).alias("_order_billed"),
-        F.col("first_line_pos").alias("_first_line_pos"),
-    )
     first_ship = (
         groups.where(F.col("final_ref").isNotNull())
         .groupBy("final_ref")
         .agg(F.min("ship_key").alias("_first_ship_key"))
     )
+    orders = _order_totals(suffixed).select(
+        "final_ref",
+        "line_count",
+        F.col(totals_col).alias("_order_billed"),
+        F.col("first_line_pos").alias("_first_line_pos"),
+    ).join(first_ship, "final_ref", "left")
+    hot = hot_keys(orders, "final_ref", "line_count", max_group_rows)
+    lines = salt_rows(
+        suffixed.select("line_id", "tracking_number", "final_ref", "line_pos"), hot, "final_ref", "line_pos"
+    )
     rows = (
-        suffixed.select("line_id", "tracking_number", "final_ref", "line_pos")
-        .join(groups, "final_ref", "left")
-        .join(orders, "final_ref")
-        .join(first_ship, "final_ref", "left")
+        salted_join(lines, orders.drop("line_count"), "final_ref", hot, "line_pos")
+        .transform(lambda df: salted_join(df, groups, "final_ref", hot, "line_pos", "left"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)))))
     )
     is_first = (F.col("line_pos") == F.col("_first_line_pos")) & (
@@ -261,7 +273,10 @@ def order_rows(
 
 
 def reconciliation_rows(
-    charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
+    charges: DataFrame,
+    shipments: DataFrame,
+    count_package_once: bool = False,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """Narrow reconciliation rows: one per kept line and shipment of equal final reference.
 
@@ -270,7 +285,7 @@ def reconciliation_rows(
     row with a null fee.  Only the first row of a final reference carries
     money; later rows read 0 and 0.  Rows are numbered by line, then shipment.
     """
-    rows = order_rows(charges, shipments, count_package_once)
+    rows = order_rows(charges, shipments, count_package_once, max_group_rows)
     numbered = with_position(rows, ["line_pos", "ship_key", "copy"], "report_row")
     return numbered.drop("line_pos", "ship_key", "copy")
 
@@ -311,14 +326,17 @@ def with_fee_columns(rows: DataFrame) -> DataFrame:
 
 
 def reconcile(
-    charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
+    charges: DataFrame,
+    shipments: DataFrame,
+    count_package_once: bool = False,
+    max_group_rows: int = MAX_GROUP_ROWS,
 ) -> DataFrame:
     """The reconciliation report, one row per kept line and matching shipment.
 
     With ``count_package_once`` an order's billed total adds each package
     once, however many kept lines it has under the reference.
     """
-    rows = with_fee_columns(reconciliation_rows(charges, shipments, count_package_once))
+    rows = with_fee_columns(reconciliation_rows(charges, shipments, count_package_once, max_group_rows))
     details = charges.where(kept_line_filter()).select(
         "line_id",
         *[

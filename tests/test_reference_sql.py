@@ -86,3 +86,12 @@ def test_job_matches_sql_on_odd_feeds(spark, odd, name):
 @pytest.mark.parametrize("name", ["reconcile_invoice", "rerate_invoice", "normalize_manifest", "enrich_freight_report"])
 def test_job_matches_sql_on_small_feeds(spark, small, name):
     assert_same_rows(JOBS[name](spark, small), duckdb_frame(reference_sql(name), small))
+
+
+def test_reconciliation_with_hot_keys_spread_matches_sql(spark, odd):
+    from shipaudit.sources import read_table
+
+    report = reconcile.reconcile(
+        read_table(spark, odd, "charge_lines"), read_table(spark, odd, "shipment_records"), max_group_rows=25
+    )
+    assert_same_rows(report, duckdb_frame(reference_sql("reconcile_invoice"), odd))

@@ -161,3 +161,10 @@ def test_freight_dedupe_worked_case(spark):
         for r in enrich_freight(report, master).collect()
     )
     assert got == [(1, "A", "5.00", 1), (1, "A", "6.00", 3), (3, "B", "3.00", 4), (4, "C", None, None)]
+
+
+def test_hot_references_spread_over_tasks_give_the_same_report(spark):
+    charges, shipments = feeds(spark)
+    plain = with_fee_columns(reconciliation_rows(charges, shipments)).orderBy("report_row").collect()
+    spread = with_fee_columns(reconciliation_rows(charges, shipments, max_group_rows=1)).orderBy("report_row").collect()
+    assert plain == spread
