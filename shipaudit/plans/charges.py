@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipaudit.functions import MONEY, decimal_sum, strip
+from shipaudit.operators import with_position
 from shipaudit.sources.tables import read_table
 
 # Charge lines billed more than this many days after the transaction.
@@ -186,6 +187,29 @@ def spend_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return zone_spend(_charges(spark, root))
 
 
+def repeated_lines(charges: DataFrame) -> DataFrame:
+    """``line_id, repeated``: true when an identical line (but for its id) has a lower line id.
+
+    Lines are put in one global order by content and line id; a line is a
+    repeat exactly when the line just before it has the same content.  The
+    predecessor is found by a join on the dense position, whose keys are
+    unique, so even a copy group holding a large share of the lines is
+    spread evenly over the tasks.
+    """
+    content = content_columns(charges)
+    digest = F.xxhash64(*[F.col(c) for c in content]).alias("_digest")
+    ordered = with_position(charges.select("line_id", *content, digest), ["_digest", *content, "line_id"], "_pos")
+    previous = ordered.select(
+        (F.col("_pos") + 1).alias("_pos"),
+        F.lit(True).alias("_has_prev"),
+        *[F.col(c).alias(f"_prev_{c}") for c in content],
+    )
+    same = F.col("_has_prev").isNotNull()
+    for c in content:
+        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
+    return ordered.join(previous, "_pos", "left").select("line_id", F.coalesce(same, F.lit(False)).alias("repeated"))
+
+
 def line_issues(charges: DataFrame) -> DataFrame:
     """One row per (line_id, reason) for each check a charge line fails; lines are not removed.
 
@@ -194,16 +218,6 @@ def line_issues(charges: DataFrame) -> DataFrame:
     line with a lower line id) and ``padded_reference`` (surrounding white
     space in the reference).
     """
-    content = content_columns(charges)
-    firsts = copy_groups(charges).select(*[F.col(c).alias(f"_k_{c}") for c in content], "first_line_id")
-    cond = None
-    for c in content:
-        term = charges[c].eqNullSafe(firsts[f"_k_{c}"])
-        cond = term if cond is None else cond & term
-    repeated = (
-        charges.join(firsts, cond, "left")
-        .select(charges["*"], F.col("first_line_id"))
-    )
     ref = F.col("shipment_reference_number_1")
 
     def check(reason: str, failed: F.Column) -> F.Column:
@@ -213,12 +227,13 @@ def line_issues(charges: DataFrame) -> DataFrame:
         check("missing_tracking", F.col("tracking_number").isNull()),
         check("missing_reference", ref.isNull()),
         check("missing_weight", (F.col("charge_category") == "SHP") & F.col("entered_weight").isNull()),
-        check("repeated_line", F.col("line_id") > F.col("first_line_id")),
         check("padded_reference", ref != strip(ref)),
     )
-    return repeated.select("line_id", F.explode(F.filter(checks, lambda c: c["failed"])).alias("c")).select(
+    direct = charges.select("line_id", F.explode(F.filter(checks, lambda c: c["failed"])).alias("c")).select(
         "line_id", F.col("c.reason").alias("reason")
     )
+    repeats = repeated_lines(charges).where("repeated").select("line_id", F.lit("repeated_line").alias("reason"))
+    return direct.unionByName(repeats)
 
 
 def validate_charge_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shipaudit.operators import MAX_GROUP_ROWS, hot_keys, salt_rows, salted_join
 from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
@@ -47,17 +48,27 @@ def _jump(labels: DataFrame) -> DataFrame:
     )
 
 
-def connected_packages(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_packages(nodes: DataFrame, edges: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``tracking_number, cluster_id, cluster_size``: the least tracking number of each component.
 
     Labels start at the least package of any key a node shares, then each
     round lets every key offer the least label among its packages, takes the
     smaller label, and jumps pointers once.  Rounds stop when no label
     changed; each round's labels are written to the checkpoint folder.
+    Keys shared by more than ``max_group_rows`` packages (a bulk order) are
+    spread over several tasks when their labels are handed back.
     """
     edges = materialize(edges)
-    key_min = edges.groupBy("key").agg(F.min("tracking_number").alias("_key_min"))
-    start = edges.join(key_min, "key").groupBy("tracking_number").agg(F.min("_key_min").alias("_start"))
+    key_sizes = edges.groupBy("key").agg(
+        F.count(F.lit(1)).alias("_size"), F.min("tracking_number").alias("_key_min")
+    )
+    hot = hot_keys(key_sizes, "key", "_size", max_group_rows)
+    salted_edges = materialize(salt_rows(edges, hot, "key", "tracking_number"))
+    start = (
+        salted_join(salted_edges, key_sizes.drop("_size"), "key", hot, "tracking_number")
+        .groupBy("tracking_number")
+        .agg(F.min("_key_min").alias("_start"))
+    )
     labels = materialize(
         nodes.join(start, "tracking_number", "left").select(
             "tracking_number", F.least("tracking_number", F.coalesce("_start", "tracking_number")).alias("label")
@@ -65,7 +76,11 @@ def connected_packages(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
     while True:
         key_labels = edges.join(labels, "tracking_number").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = edges.join(key_labels, "key").groupBy("tracking_number").agg(F.min("key_label").alias("offer"))
+        offered = (
+            salted_join(salted_edges, key_labels, "key", hot, "tracking_number")
+            .groupBy("tracking_number")
+            .agg(F.min("key_label").alias("offer"))
+        )
         stepped = labels.join(offered, "tracking_number", "left").select(
             "tracking_number",
             F.col("label").alias("_previous"),

@@ -99,7 +99,14 @@ def union_find(nodes, edges):
 
 
 def test_reference_clusters_match_union_find(spark, odd):
-    got = {r.tracking_number: (r.cluster_id, r.cluster_size) for r in clusters.reference_clusters(spark, odd).collect()}
+    charges_lines = read_table(spark, odd, "charge_lines")
+    shipments = read_table(spark, odd, "shipment_records")
+    result = clusters.reference_clusters(spark, odd)
+    spread = clusters.connected_packages(
+        clusters.packages(charges_lines, shipments), clusters.package_keys(charges_lines, shipments), max_group_rows=20
+    )
+    got = {r.tracking_number: (r.cluster_id, r.cluster_size) for r in result.collect()}
+    assert got == {r.tracking_number: (r.cluster_id, r.cluster_size) for r in spread.collect()}
     edges = exact(
         "SELECT tracking_number, 'r' || shipment_reference_number_1 FROM charge_lines "
         "WHERE tracking_number IS NOT NULL AND shipment_reference_number_1 IS NOT NULL "
