@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipaudit.functions import MONEY, decimal_sum, strip
-from shipaudit.operators import with_position
+from shipaudit.operators import MAX_GROUP_ROWS, hot_keys, salted_join
+from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
 # Charge lines billed more than this many days after the transaction.
@@ -187,27 +188,25 @@ def spend_by_zone(spark: SparkSession, root: str) -> DataFrame:
     return zone_spend(_charges(spark, root))
 
 
-def repeated_lines(charges: DataFrame) -> DataFrame:
-    """``line_id, repeated``: true when an identical line (but for its id) has a lower line id.
+def repeated_lines(charges: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """``line_id`` of every line that is a copy of a line with a lower line id.
 
-    Lines are put in one global order by content and line id; a line is a
-    repeat exactly when the line just before it has the same content.  The
-    predecessor is found by a join on the dense position, whose keys are
-    unique, so even a copy group holding a large share of the lines is
-    spread evenly over the tasks.
+    Copy groups (identical content, two or more lines) come from one
+    map-side-combined aggregation; lines are matched to them on their whole
+    content as one struct key (missing values match missing values).  Copy
+    groups are usually few, so the join is a broadcast at run time; a copy
+    group holding a large share of the lines is spread over several tasks.
     """
-    content = content_columns(charges)
-    digest = F.xxhash64(*[F.col(c) for c in content]).alias("_digest")
-    ordered = with_position(charges.select("line_id", *content, digest), ["_digest", *content, "line_id"], "_pos")
-    previous = ordered.select(
-        (F.col("_pos") + 1).alias("_pos"),
-        F.lit(True).alias("_has_prev"),
-        *[F.col(c).alias(f"_prev_{c}") for c in content],
+    content = F.struct(*[F.col(c) for c in content_columns(charges)]).alias("_content")
+    groups = materialize(
+        charges.groupBy(content)
+        .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"))
+        .where("copies >= 2")
     )
-    same = F.col("_has_prev").isNotNull()
-    for c in content:
-        same = same & F.col(c).eqNullSafe(F.col(f"_prev_{c}"))
-    return ordered.join(previous, "_pos", "left").select("line_id", F.coalesce(same, F.lit(False)).alias("repeated"))
+    hot = hot_keys(groups, "_content", "copies", max_group_rows)
+    lines = charges.select("line_id", content)
+    matched = salted_join(lines, groups.drop("copies"), "_content", hot, "line_id")
+    return matched.where(F.col("line_id") > F.col("first_line_id")).select("line_id")
 
 
 def line_issues(charges: DataFrame) -> DataFrame:
@@ -232,7 +231,7 @@ def line_issues(charges: DataFrame) -> DataFrame:
     direct = charges.select("line_id", F.explode(F.filter(checks, lambda c: c["failed"])).alias("c")).select(
         "line_id", F.col("c.reason").alias("reason")
     )
-    repeats = repeated_lines(charges).where("repeated").select("line_id", F.lit("repeated_line").alias("reason"))
+    repeats = repeated_lines(charges).select("line_id", F.lit("repeated_line").alias("reason"))
     return direct.unionByName(repeats)
 
 

@@ -239,12 +239,16 @@ def order_rows(
         .groupBy("final_ref")
         .agg(F.min("ship_key").alias("_first_ship_key"))
     )
-    orders = _order_totals(suffixed).select(
-        "final_ref",
-        "line_count",
-        F.col(totals_col).alias("_order_billed"),
-        F.col("first_line_pos").alias("_first_line_pos"),
-    ).join(first_ship, "final_ref", "left")
+    orders = materialize(
+        _order_totals(suffixed)
+        .select(
+            "final_ref",
+            "line_count",
+            F.col(totals_col).alias("_order_billed"),
+            F.col("first_line_pos").alias("_first_line_pos"),
+        )
+        .join(first_ship, "final_ref", "left")
+    )
     hot = hot_keys(orders, "final_ref", "line_count", max_group_rows)
     lines = salt_rows(
         suffixed.select("line_id", "tracking_number", "final_ref", "line_pos"), hot, "final_ref", "line_pos"

@@ -176,5 +176,5 @@ def test_repeated_lines_flag_every_copy_after_the_first(spark):
     # Made-up lines: three copies of one charge (one pair differing only by a null), and a distinct line.
     rows = [(5, "1Z1", None, "1.00"), (2, "1Z1", None, "1.00"), (9, "1Z1", None, "1.00"), (3, "1Z1", "x", "1.00"), (4, None, None, None)]
     df = spark.createDataFrame(rows, "line_id long, tracking_number string, note string, amount string")
-    got = sorted((r.line_id, r.repeated) for r in repeated_lines(df.repartition(3)).collect())
-    assert got == [(2, False), (3, False), (4, False), (5, True), (9, True)]
+    assert sorted(r.line_id for r in repeated_lines(df.repartition(3)).collect()) == [5, 9]
+    assert sorted(r.line_id for r in repeated_lines(df, max_group_rows=1).collect()) == [5, 9]
