@@ -32,16 +32,25 @@ def enrich(
     right_on: str,
     columns: Sequence[str | Column],
     match_null_keys: bool = True,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Left-join ``columns`` of ``right`` onto ``left`` where the keys are equal.
 
     Every left row appears once per matching right row, and once with nulls
     when nothing matches.  With ``match_null_keys`` a missing key matches a
-    missing key, as spreadsheet-style merges do; without it, missing keys
-    match nothing (SQL semantics), which avoids a null-key hot spot.
+    missing key, as spreadsheet-style merges do (the key is wrapped in a
+    one-field struct, whose missing field compares equal); without it,
+    missing keys match nothing (SQL semantics).  Keys with more than
+    ``max_group_rows`` left rows, the missing key included, are spread over
+    several tasks.
     """
+    from shipaudit.operators.skew import MAX_GROUP_ROWS, SALT, hot_keys, salted_join
+
     key = "_enrich_key"
-    r = right.select(F.col(right_on).alias(key), *[F.col(c) if isinstance(c, str) else c for c in columns])
-    lk = F.col(left_on)
-    cond = lk.eqNullSafe(r[key]) if match_null_keys else lk == r[key]
-    return left.join(r, cond, "left").drop(key)
+    wrap = (lambda c: F.struct(F.col(c).alias("k"))) if match_null_keys else (lambda c: F.col(c))
+    keyed = left.withColumn(key, wrap(left_on))
+    r = right.select(wrap(right_on).alias(key), *[F.col(c) if isinstance(c, str) else c for c in columns])
+    sizes = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    hot = hot_keys(sizes, key, "_rows", max_group_rows or MAX_GROUP_ROWS)
+    spread = F.struct(*[F.col(c) for c in left.columns])
+    return salted_join(keyed, r, key, hot, spread, "left").drop(key, SALT)

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipaudit.operators.joins import bounded_broadcast
+from shipaudit.session import materialize
 
 # Rows of one key that a single task may take in a join.
 MAX_GROUP_ROWS = 2_000_000
@@ -26,7 +27,8 @@ def hot_keys(stats: DataFrame, key: str, size: str, max_group_rows: int = MAX_GR
     hot = stats.where(F.col(size) > max_group_rows).select(
         F.col(key).alias("_hot_key"), F.ceil(F.col(size) / F.lit(max_group_rows)).cast("int").alias("_salts")
     )
-    return bounded_broadcast(hot)
+    # Written once: the list is read by every salted side of the join.
+    return bounded_broadcast(materialize(hot))
 
 
 def salt_rows(rows: DataFrame, hot: DataFrame, key: str, spread: Column | str) -> DataFrame:

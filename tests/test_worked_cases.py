@@ -178,3 +178,25 @@ def test_repeated_lines_flag_every_copy_after_the_first(spark):
     df = spark.createDataFrame(rows, "line_id long, tracking_number string, note string, amount string")
     assert sorted(r.line_id for r in repeated_lines(df.repartition(3)).collect()) == [5, 9]
     assert sorted(r.line_id for r in repeated_lines(df, max_group_rows=1).collect()) == [5, 9]
+
+
+def test_enrich_with_hot_and_missing_keys_spread_matches_plain_join(spark):
+    from shipaudit.operators import enrich
+
+    # Made-up report rows: one hot order id, missing ids on both sides, an unknown id.
+    left = spark.createDataFrame(
+        [(i, "HOT") for i in range(12)] + [(100, None), (101, None), (102, "Z"), (103, "B")],
+        "report_row int, order_id string",
+    )
+    right = spark.createDataFrame(
+        [("HOT", "1.00"), ("HOT", "2.00"), (None, "9.00"), ("B", "3.00")], "order_id string, cost string"
+    )
+    for nulls in (True, False):
+        plain = sorted(map(tuple, enrich(left, right, "order_id", "order_id", ["cost"], nulls).collect()), key=str)
+        spread = sorted(
+            map(tuple, enrich(left, right, "order_id", "order_id", ["cost"], nulls, max_group_rows=2).collect()), key=str
+        )
+        assert plain == spread
+    with_nulls = enrich(left, right, "order_id", "order_id", ["cost"], True, max_group_rows=2)
+    assert with_nulls.count() == 12 * 2 + 2 + 1 + 1
+    assert sorted(r.cost for r in with_nulls.where("report_row = 100").collect()) == ["9.00"]
