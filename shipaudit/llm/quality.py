@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from shipaudit.llm.words import SPACED, Words, covered, mix, per_document, span_hashes, words
 
 #: Largest share of word characters that may lie in repeated n-grams, by n.
-NGRAM_SHARES = {5: 0.40, 8: 0.32, 12: 0.28}
+NGRAM_SHARES = {5: 0.40, 8: 0.35, 12: 0.35}
 #: Largest share of word characters that may lie in lines equal to an earlier line.
 LINE_SHARE = 0.30
 MIN_WORDS = 20

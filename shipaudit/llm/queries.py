@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import decontaminate, packing, quality, sharding, warc
+from shipaudit.llm import decontaminate, licenses, packing, quality, sharding, warc
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -81,3 +81,21 @@ def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         F.size("near_items").cast("long").alias("n_near_items"),
     )
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Label every document with the licences it names, quotes or is put under."""
+    found = licenses.scan_licenses(_table(spark, root, "documents"))
+    labels = lambda rows: F.array_join(F.array_sort(F.array_distinct(F.transform(rows, lambda d: d["label"]))), ",")
+    always = F.filter("detections", lambda d: d["always"])
+    starts = F.transform(always, lambda d: d["first"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(always).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        labels(always).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("detections", lambda d: d["weight"])), F.lit(0.0)).alias("score"),
+    )
