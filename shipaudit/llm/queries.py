@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import decontaminate, licenses, packing, quality, sharding, warc
+from shipaudit.llm import decontaminate, licenses, packing, privacy, quality, sharding, warc
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -99,3 +99,20 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
         labels(F.col("detections")).alias("labels"),
         F.coalesce(F.array_max(F.transform("detections", lambda d: d["weight"])), F.lit(0.0)).alias("score"),
     )
+
+
+def _span_digest(spans: Column) -> Column:
+    return F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string")))
+
+
+def personal_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data of every document, and the words that would reveal it."""
+    found = privacy.find_private(_table(spark, root, "documents"))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    shaped = F.filter("spans", lambda s: s["kind"].isin(*privacy.PATTERNS))
+    return found.select(
+        "record.doc_id",
+        *[count(kind) for kind in privacy.PATTERNS],
+        _list_digest(_span_digest(shaped)).alias("base_sha256"),
+        F.concat_ws(",", _span_digest(F.col("spans"))).alias("spans"),
+    )
