@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import decontaminate, licenses, packing, privacy, quality, sharding, warc
+from shipaudit.llm import chat, decontaminate, licenses, packing, privacy, quality, sharding, warc
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -116,3 +116,25 @@ def personal_spans(spark: SparkSession, root: str) -> DataFrame:
         _list_digest(_span_digest(shaped)).alias("base_sha256"),
         F.concat_ws(",", _span_digest(F.col("spans"))).alias("spans"),
     )
+
+
+def chat_digest(records: DataFrame, record_column: str, id_column: str) -> DataFrame:
+    """Format chat records and report, from the formatted text, what each one holds."""
+    ready = chat.canonical_turns(records, record_column).select(
+        id_column, "layout", chat.format_turns(F.col("turns")).alias("formatted")
+    )
+    turns = chat.read_turns(F.col("formatted.text"))
+    learned = chat.read_learned(F.col("formatted.text"), F.col("formatted.loss"))
+    ready = ready.select(
+        id_column, "layout", F.length("formatted.text").cast("long").alias("formatted_chars"), turns.alias("turns"), learned.alias("learned")
+    )
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return ready.select(
+        id_column,
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learned").cast("binary"), 256).alias("loss_sha256"),
+        "formatted_chars",
+        "layout",
+    )
