@@ -1,6 +1,7 @@
 """DataFrame building blocks shared by the audit jobs."""
 
 from shipaudit.operators.aggregates import first_by, keep_first, key_counts
+from shipaudit.operators.components import connected_components
 from shipaudit.operators.joins import bounded_broadcast, enrich, row_count_at_most
 from shipaudit.operators.ordering import with_position
 from shipaudit.operators.skew import MAX_GROUP_ROWS, hot_keys, replicate, salt_rows, salted_join
@@ -12,6 +13,7 @@ __all__ = [
     "salt_rows",
     "salted_join",
     "bounded_broadcast",
+    "connected_components",
     "enrich",
     "first_by",
     "keep_first",
