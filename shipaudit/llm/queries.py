@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import chat, decontaminate, licenses, packing, privacy, quality, sharding, warc
+from shipaudit.llm import chat, decontaminate, licenses, packing, privacy, quality, set_join, sharding, warc
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -138,3 +138,8 @@ def chat_digest(records: DataFrame, record_column: str, id_column: str) -> DataF
         "formatted_chars",
         "layout",
     )
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Group documents whose five-word shingles agree to 80 percent or more."""
+    return set_join.join_similar(_table(spark, root, "documents"))
