@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import chat, decontaminate, licenses, packing, privacy, quality, set_join, sharding, warc
+from shipaudit.llm import chat, decontaminate, licenses, packing, passages, privacy, quality, set_join, sharding, warc
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -143,3 +143,9 @@ def chat_digest(records: DataFrame, record_column: str, id_column: str) -> DataF
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose five-word shingles agree to 80 percent or more."""
     return set_join.join_similar(_table(spark, root, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """Take passages out of every document that an earlier one already holds."""
+    left = passages.remove_repeats(_table(spark, root, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
