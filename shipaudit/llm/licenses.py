@@ -2,9 +2,9 @@
 
 A text is first reduced to its words with single spaces between them, so the
 rules need not care for line breaks, comment marks and punctuation.  A rule's
-regex runs only where its keyword occurs.  Of detections that overlap, one
-that lies inside another of a stronger level is dropped: "gpl" in a sentence of
-the Mozilla licence does not make the text GPL.
+regex runs only where its keyword occurs.  A detection that lies inside another
+of a stronger level, or inside a longer one of its own level, is dropped: the
+Lesser General Public License is not the General Public License.
 
 Everything is one projection of built-in functions: no shuffle and no Python.
 """
@@ -92,9 +92,11 @@ def _detections(text: Column) -> Column:
         _rules(), lambda r: F.contains(text, r["keyword"]) & F.regexp_like(text, r["pattern"])
     )
 
+    strength = lambda d: F.struct(d["level"], d["last"] - d["first"])
+
     def outranked(found: Column) -> Column:
         inside = lambda a: F.exists(
-            found, lambda b: (b["level"] > a["level"]) & (b["first"] <= a["first"]) & (b["last"] >= a["last"])
+            found, lambda b: (strength(b) > strength(a)) & (b["first"] <= a["first"]) & (b["last"] >= a["last"])
         )
         return F.filter(found, lambda a: a["always"] | ~inside(a))
 
