@@ -2,12 +2,9 @@
 
 Nodes are tracking numbers seen on the invoice or in the shipment export.
 A charge-line reference links all packages billed under it; a shipment
-order number links all packages recorded under it.  Components are found
-by min-label propagation over the bipartite (package, key) graph, with one
-pointer-jumping step per round so that long chains collapse in a
-logarithmic number of rounds.  Each round is a few grouped aggregations and
-joins; labels are checkpointed every round so lineage stays short and a
-lost executor recomputes one round, not the whole history.
+order number links all packages recorded under it.  Each key becomes a star
+around its least package, so a bulk order adds one edge per package, and the
+components of these edges are the clusters.
 """
 
 from __future__ import annotations
@@ -15,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.operators import MAX_GROUP_ROWS, hot_keys, salt_rows, salted_join
+from shipaudit.operators import MAX_GROUP_ROWS, connected_components, hot_keys, salted_join
 from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
@@ -39,60 +36,28 @@ def packages(charges: DataFrame, shipments: DataFrame) -> DataFrame:
     )
 
 
-def _jump(labels: DataFrame) -> DataFrame:
-    """Pointer jumping: a node takes the label of its label when that is smaller."""
-    target = labels.select(F.col("tracking_number").alias("_node"), F.col("label").alias("_jump"))
-    return labels.join(target, labels["label"] == target["_node"], "left").select(
-        *[c for c in labels.columns if c != "label"],
-        F.least("label", F.coalesce("_jump", "label")).alias("label"),
-    )
-
-
 def connected_packages(nodes: DataFrame, edges: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``tracking_number, cluster_id, cluster_size``: the least tracking number of each component.
 
-    Labels start at the least package of any key a node shares, then each
-    round lets every key offer the least label among its packages, takes the
-    smaller label, and jumps pointers once.  Rounds stop when no label
-    changed; each round's labels are written to the checkpoint folder.
-    Keys shared by more than ``max_group_rows`` packages (a bulk order) are
-    spread over several tasks when their labels are handed back.
+    Keys and clusters of more than ``max_group_rows`` packages (a bulk order)
+    are spread over several tasks wherever rows are joined to them.
     """
     edges = materialize(edges)
-    key_sizes = edges.groupBy("key").agg(
-        F.count(F.lit(1)).alias("_size"), F.min("tracking_number").alias("_key_min")
-    )
-    hot = hot_keys(key_sizes, "key", "_size", max_group_rows)
-    salted_edges = materialize(salt_rows(edges, hot, "key", "tracking_number"))
-    start = (
-        salted_join(salted_edges, key_sizes.drop("_size"), "key", hot, "tracking_number")
-        .groupBy("tracking_number")
-        .agg(F.min("_key_min").alias("_start"))
+    keys = materialize(
+        edges.groupBy("key").agg(F.count(F.lit(1)).alias("_size"), F.min("tracking_number").alias("first")).where("_size > 1")
     )
+    hot = hot_keys(keys, "key", "_size", max_group_rows)
+    stars = salted_join(edges, keys.drop("_size"), "key", hot, "tracking_number").select("tracking_number", "first")
+    found = connected_components(stars, max_group_rows)
     labels = materialize(
-        nodes.join(start, "tracking_number", "left").select(
-            "tracking_number", F.least("tracking_number", F.coalesce("_start", "tracking_number")).alias("label")
+        nodes.join(found, nodes["tracking_number"] == found["node"], "left").select(
+            "tracking_number", F.coalesce("component", "tracking_number").alias("cluster_id")
         )
     )
-    while True:
-        key_labels = edges.join(labels, "tracking_number").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = (
-            salted_join(salted_edges, key_labels, "key", hot, "tracking_number")
-            .groupBy("tracking_number")
-            .agg(F.min("key_label").alias("offer"))
-        )
-        stepped = labels.join(offered, "tracking_number", "left").select(
-            "tracking_number",
-            F.col("label").alias("_previous"),
-            F.least("label", F.coalesce("offer", "label")).alias("label"),
-        )
-        updated = materialize(_jump(stepped).withColumn("_changed", F.col("label") != F.col("_previous")))
-        labels = updated.select("tracking_number", "label")
-        if updated.where("_changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "tracking_number", F.col("label").alias("cluster_id"), "cluster_size"
+    sizes = materialize(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")))
+    large = hot_keys(sizes, "cluster_id", "cluster_size", max_group_rows)
+    return salted_join(labels, sizes, "cluster_id", large, "tracking_number").select(
+        "tracking_number", "cluster_id", "cluster_size"
     )
 
 
