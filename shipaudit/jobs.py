@@ -24,7 +24,7 @@ from shipaudit.plans.rerate import quarantine_orders, rerate
 from shipaudit.schemas import FEEDS, conform, positional_invoice, typed_feed
 from shipaudit.sources import LATIN1, UTF8, read_feed, write_report, write_run
 from shipaudit.sources.sinks import run_stamp
-from shipaudit.sources.versioned import current_version, publish, read_current
+from shipaudit.sources.versioned import current_version, publish, read_current, read_if_exists
 
 
 def read_typed(spark: SparkSession, path: str, feed: str, position: str | None = None, encoding: str = UTF8) -> DataFrame:
@@ -92,15 +92,34 @@ def normalize_manifest_files(spark: SparkSession, packed_path: str, out: str, ma
     The merged master is published as a new version; the previous version
     stays readable until this one commits.  Returns the new version.
     """
-    packed = read_typed(spark, packed_path, "packed_manifest", position="manifest_row")
+    packed = typed_feed(read_feed(spark, packed_path), "packed_manifest")
+    if "manifest_row" not in packed.columns:
+        # Exports without row numbers follow each other: a newer one counts on from the master's last row.
+        master = read_current(spark, master_root)
+        last = master.agg(F.max("manifest_row")).first()[0] if master is not None else None
+        packed = with_file_position(packed, "manifest_row")
+        packed = packed.withColumn("manifest_row", F.col("manifest_row") + (last or 0))
     normalized = normalize(packed)
     write_report(normalized, out, order_by=["manifest_row"])
     return merge_into_master(spark, normalized, master_root)
 
 
 def merge_into_master(spark: SparkSession, normalized: DataFrame, master_root: str) -> int:
+    """Publish the master with an export merged in, and return its version.
+
+    An export that was merged before, by its content, changes no row.
+    """
+    content = F.xxhash64(*[c for c in normalized.columns if c != "manifest_row"]).cast("decimal(38,0)")
+    name = str(tuple(normalized.agg(F.count(F.lit(1)), F.sum(content)).first()))
+    merged = f"{master_root.rstrip('/')}/_merged_exports"  # readers of the master skip names with an underscore
     version = (current_version(spark, master_root) or 0) + 1
-    publish(merge_master(read_current(spark, master_root), normalized), master_root, version)
+    master = read_current(spark, master_root)
+    known = read_if_exists(spark, merged)
+    if master is not None and known is not None and known.where(F.col("export") == name).count():
+        publish(master, master_root, version)
+        return version
+    publish(merge_master(master, normalized), master_root, version)
+    spark.createDataFrame([(name,)], "export string").write.mode("append").parquet(merged)
     return version
 
 
@@ -134,9 +153,9 @@ def enrich_express_files(spark: SparkSession, invoice_path: str, master_root: st
 def order_totals_files(spark: SparkSession, invoice_path: str, shipments_path: str, out: str) -> None:
     """Express order totals beside recorded fees, from CSV or workbook feeds.
 
-    Rows whose first column is blank are dropped before anything else.
+    Shipment rows whose first column is blank are dropped before anything else.
     """
-    invoice = typed_feed(drop_blank_first_column(read_feed(spark, invoice_path)), "express_invoice")
+    invoice = typed_feed(read_feed(spark, invoice_path), "express_invoice")
     shipments = typed_feed(drop_blank_first_column(read_feed(spark, shipments_path)), "shipment_records")
     invoice = with_file_position(invoice, "invoice_row")
     shipments = with_file_position(shipments, "shipment_id")

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Marker that never occurs in feed text, so that only empty *unquoted*
@@ -79,8 +79,19 @@ def require_columns(df: DataFrame, required: Iterable[str], feed: str = "feed")
 def cast_columns(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast the named text columns (measures, dates); identifiers stay text.
 
-    Text that does not parse becomes null instead of failing the job.
+    Amounts may have thousands separators and a dollar sign, dates may be
+    month/day/year.  Text that does not parse becomes null instead of failing
+    the job.
     """
-    return df.withColumns(
-        {c: F.col(c).try_cast(t) for c, t in types.items() if c in df.columns}
-    )
+
+    def parsed(name: str, kind: str) -> Column:
+        plain = F.col(name).try_cast(kind)
+        if dict(df.dtypes)[name] != "string":
+            return plain
+        if kind == "date":
+            return F.coalesce(plain, F.try_to_timestamp(F.trim(name), F.lit("M/d/yyyy")).cast("date"))
+        if kind == "timestamp":
+            return plain
+        return F.coalesce(plain, F.regexp_replace(F.trim(name), "^\\$|,(?=[0-9]{3})", "").try_cast(kind))
+
+    return df.withColumns({c: parsed(c, t) for c, t in types.items() if c in df.columns})

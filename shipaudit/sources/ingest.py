@@ -21,6 +21,7 @@ from __future__ import annotations
 import csv
 import io
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,7 +79,7 @@ def list_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> DataFr
 
 
 def file_headers(spark: SparkSession, paths: list[str], encoding: str = UTF8) -> dict[str, list[str]]:
-    """Column names of each file, from its first line (one short line per file)."""
+    """Column names of each file, from its first line (one short line per file); none for an empty file."""
     lines = spark.read.option("encoding", encoding).text(paths).select(
         "value",
         F.col("_metadata.file_path").alias("path"),
@@ -91,10 +92,10 @@ def file_headers(spark: SparkSession, paths: list[str], encoding: str = UTF8) ->
         .agg(F.min_by("value", "seq").alias("header"))
         .collect()
     )
-    out = {}
-    for row in firsts:
+    out: dict[str, list[str]] = {path: [] for path in paths}
+    for row in firsts:  # the metadata column escapes spaces and other characters of file names
         text = (row["header"] or "").lstrip(_BOM)
-        out[row["path"]] = next(csv.reader(io.StringIO(text)), [])
+        out[unquote(row["path"])] = next(csv.reader(io.StringIO(text)), [])
     return out
 
 
@@ -123,7 +124,7 @@ def load_charge_files(
         part = read_csv_text(spark, paths).withColumn("_path", F.col("_metadata.file_path"))
         loaded = part if loaded is None else loaded.unionByName(part, allowMissingColumns=True)
     if loaded is not None:
-        typed = cast_columns(loaded, types).withColumn(_PARTITION, F.substring(F.sha1("_path"), 1, 16)).drop("_path")
+        typed = cast_columns(loaded, types).withColumn(_PARTITION, F.sha1("_path")).drop("_path")
         (
             typed.write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(_PARTITION)

@@ -7,21 +7,26 @@ manifest master and the current-state shipment table.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 VERSION = "version"
 
 
-def _versions(spark: SparkSession, root: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table at ``root``, or None if nothing has been written there yet."""
     try:
         return spark.read.parquet(root)
-    except Exception:
-        return None
+    except AnalysisException as error:
+        # Anything but a table that isn't there yet must stop the job, or it would start over at version 1.
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def current_version(spark: SparkSession, root: str) -> int | None:
-    table = _versions(spark, root)
+    table = read_if_exists(spark, root)
     if table is None:
         return None
     return table.agg(F.max(VERSION)).collect()[0][0]
@@ -29,7 +34,7 @@ def current_version(spark: SparkSession, root: str) -> int | None:
 
 def read_current(spark: SparkSession, root: str) -> DataFrame | None:
     """The newest committed version of the table, or None if there is none yet."""
-    table = _versions(spark, root)
+    table = read_if_exists(spark, root)
     if table is None:
         return None
     latest = table.agg(F.max(VERSION)).collect()[0][0]

@@ -169,13 +169,22 @@ def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", recursi
     """Sheet 0 of every workbook under ``path`` as one table of text columns.
 
     The first row of each sheet names its columns; columns are combined by
-    name in order of first appearance, missing ones are null.  ``source_file``
+    name in order of first appearance, missing ones are null.  A column without
+    a name is called ``_c`` and its position, and a repeated name gets the number
+    of its repeat.  ``source_file``
     and ``source_row`` (the sheet row number) give each row's origin.
     """
     cells = materialize(workbook_cells(spark, path, glob, recursive))
+    seen = lambda name, i: F.size(F.filter(F.slice("cells", 1, i), lambda other: other == name))
+    unique = F.transform(
+        "cells",
+        lambda name, i: F.when(name.isNull() | (name == ""), F.concat(F.lit("_c"), i))
+        .when(seen(name, i) > 0, F.concat(name, F.lit("_"), seen(name, i) + 1))
+        .otherwise(name),
+    )
     firsts = cells.groupBy("source_file").agg(F.min("source_row").alias("_header_row"))
     headers = cells.join(firsts, "source_file").where(F.col("source_row") == F.col("_header_row")).select(
-        "source_file", F.col("cells").alias("_header"), "_header_row"
+        "source_file", unique.alias("_header"), "_header_row"
     )
     named = headers.select(
         "source_file", F.posexplode("_header").alias("_pos", "_name")
