@@ -142,7 +142,9 @@ class _Shard:
         starts = starts[flat[starts + WINDOW - 1] != 0]
         sums = np.zeros(len(starts), dtype=np.uint64)
         for i in range(WINDOW):
-            sums = mix(sums * np.uint64(31) + flat[starts + i])
+            sums *= np.uint64(0x9E3779B97F4A7C15)
+            sums += flat[starts + i]
+        sums = mix(sums)
         order = np.argsort(sums, kind="stable")
         ordered, docs = sums[order], ids[piece[starts[order]]]
         new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
@@ -158,12 +160,13 @@ class _Shard:
 
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         recurring = last > first
+        codes = tuple(flat.tolist())
         for i, holder in zip(starts[order[head[recurring]]].tolist(), first[recurring].tolist()):
-            automaton.add_word(tuple(flat[i : i + WINDOW].tolist()), holder)
+            automaton.add_word(codes[i : i + WINDOW], holder)
         if not len(automaton):
             return pa.RecordBatch.from_pydict({"key": [], "first": [], "end": []}, schema=_RUNS)
         automaton.make_automaton()
-        hits = np.array(list(automaton.iter(tuple(flat.tolist()))), dtype=np.int64).reshape(-1, 2)
+        hits = np.array(list(automaton.iter(codes)), dtype=np.int64).reshape(-1, 2)
         hits = hits[hits[:, 1] < ids[piece[hits[:, 0]]], 0]
         inside = np.concatenate(([False], covered(hits - WINDOW + 1, WINDOW, len(flat)), [False]))
         first, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
