@@ -7,8 +7,9 @@ A passage is any 13 consecutive words.  Finding all that recur takes three steps
   share one, so there are far fewer anchors than windows.  Anchors in one
   document only rule out most of the text;
 * what is left is cut at its anchors and dealt into shards by anchor.  A shard
-  confirms which windows recur, compiles them into an Aho-Corasick automaton
-  over word codes, and streams its pieces of all documents through it;
+  confirms which windows recur, compiles them into an Aho-Corasick automaton,
+  and streams its pieces of all documents through it.  The automaton
+  reads phrases of five words, four words apart, so 13 words are three phrases;
 * each document gets its covered words back and is written without them.
 
 A shard works through its pieces in order of document id and in portions, so its
@@ -30,6 +31,13 @@ from shipaudit.llm.words import SPACED, Words, covered, mix, words
 
 WINDOW = 13
 ANCHOR = 5
+#: Words in a phrase that the automaton reads, and from one phrase to the next; neighbours share a word.
+PHRASE = 5
+STRIDE = 4
+#: Phrases in a window.
+PHRASES = (WINDOW - PHRASE) // STRIDE + 1
+#: Bits of a phrase's hash in each of its letters.  An automaton looks for the next letter in a list, so lists must be short.
+LETTER_BITS = (5, 5, 6, 16)
 #: Words of pieces that one automaton is compiled from.
 PORTION_WORDS = 1 << 20
 
@@ -124,6 +132,24 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _letters(codes: np.ndarray) -> np.ndarray:
+    """The letters of the phrase at each word, all zero where the phrase runs over the end of a piece."""
+    total = len(codes) - PHRASE + 1
+    sums, whole = np.zeros(total, dtype=np.uint64), np.ones(total, dtype=bool)
+    for i in range(PHRASE):
+        word = codes[i : i + total]
+        sums *= np.uint64(0x9E3779B97F4A7C15)
+        sums += word
+        whole &= word != 0
+    sums = mix(sums)
+    letters = np.zeros((len(codes), len(LETTER_BITS)), dtype=np.uint32)
+    for place, bits in enumerate(LETTER_BITS):  # each place has letters of its own, so phrases can't be read askew
+        letter = (sums & np.uint64((1 << bits) - 1)) + np.uint64((place + 1) << max(LETTER_BITS))
+        letters[:total, place] = np.where(whole, letter, 0)
+        sums >>= np.uint64(bits)
+    return letters
+
+
 class _Shard:
     """Finds, portion by portion, windows that an earlier document holds."""
 
@@ -160,15 +186,21 @@ class _Shard:
 
         automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
         recurring = last > first
-        codes = tuple(flat.tolist())
-        for i, holder in zip(starts[order[head[recurring]]].tolist(), first[recurring].tolist()):
-            automaton.add_word(codes[i : i + WINDOW], holder)
+        letters = _letters(flat)
+        places = starts[order[head[recurring]]]
+        keys = np.concatenate([letters[places + i * STRIDE] for i in range(PHRASES)], axis=1)
+        for key, holder in zip(keys.tolist(), first[recurring].tolist()):
+            automaton.add_word(tuple(key), holder)
         if not len(automaton):
             return pa.RecordBatch.from_pydict({"key": [], "first": [], "end": []}, schema=_RUNS)
         automaton.make_automaton()
-        hits = np.array(list(automaton.iter(codes)), dtype=np.int64).reshape(-1, 2)
-        hits = hits[hits[:, 1] < ids[piece[hits[:, 0]]], 0]
-        inside = np.concatenate(([False], covered(hits - WINDOW + 1, WINDOW, len(flat)), [False]))
+        hits = []
+        for phase in range(STRIDE):  # a window may begin at any word
+            stream = tuple(letters[phase::STRIDE].ravel().tolist())
+            ends = np.array(list(automaton.iter(stream)), dtype=np.int64).reshape(-1, 2)
+            begins = (ends[:, 0] // len(LETTER_BITS) - PHRASES + 1) * STRIDE + phase
+            hits.append(begins[ends[:, 1] < ids[piece[begins]]])
+        inside = np.concatenate(([False], covered(np.concatenate(hits), WINDOW, len(flat)), [False]))
         first, end = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
         own = piece[first]
         shift = rows["first"].to_numpy()[own] - (np.cumsum(sizes) - sizes)[own]
