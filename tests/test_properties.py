@@ -1,7 +1,5 @@
 """Properties that must hold for any input, checked on generated rows."""
 
-import math
-
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -11,17 +9,18 @@ from shipaudit.operators import keep_first, with_position
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
 
 
-def band_of(x):
-    if x is None:
-        return None
-    return f"{math.ceil(x * 16)}oz" if x < 1 else f"{math.ceil(x)}lb"
-
-
 @SETTINGS
 @given(st.lists(st.one_of(st.none(), st.floats(min_value=0, max_value=200, allow_nan=False)), max_size=30))
-def test_weight_band_matches_plain_python(spark, values):
+def test_weight_lies_in_its_band_and_above_the_one_before(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x double")
-    assert [r[0] for r in df.select(weight_band("x")).collect()] == [band_of(v) for v in values]
+    for weight, band in df.select("x", weight_band("x")).collect():
+        if weight is None:
+            assert band is None
+            continue
+        number, unit = int(band[:-2]), band[-2:]
+        assert unit == ("oz" if weight < 1 else "lb")
+        in_unit = weight * {"oz": 16, "lb": 1}[unit]
+        assert number - 1 < in_unit <= number
 
 
 token = st.text(alphabet=st.sampled_from(list("0123456789 `abc")), max_size=6)
