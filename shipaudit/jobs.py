@@ -21,10 +21,10 @@ from shipaudit.plans.express import drop_blank_first_column, order_totals
 from shipaudit.plans.manifest import merge_master, normalize
 from shipaudit.plans.reconcile import reconcile
 from shipaudit.plans.rerate import quarantine_orders, rerate
-from shipaudit.schemas import FEEDS, conform, positional_invoice, typed_feed
+from shipaudit.schemas import FEEDS, conform, positional_invoice, report_headers, typed_feed
 from shipaudit.sources import LATIN1, UTF8, read_feed, write_report, write_run
 from shipaudit.sources.sinks import run_stamp
-from shipaudit.sources.versioned import current_version, publish, read_current, read_if_exists
+from shipaudit.sources.versioned import VERSION, current_version, publish, read_current, read_if_exists
 
 
 def read_typed(spark: SparkSession, path: str, feed: str, position: str | None = None, encoding: str = UTF8) -> DataFrame:
@@ -36,10 +36,14 @@ def read_typed(spark: SparkSession, path: str, feed: str, position: str | None =
 
 
 def with_file_position(df: DataFrame, position: str | None) -> DataFrame:
-    """Add ``position`` from (file, sheet row) order unless the feed already has it."""
-    if not position or position in df.columns:
-        return df
-    return with_position(df, ["source_file"] + (["source_row"] if "source_row" in df.columns else []), position)
+    """Add ``position`` from (file, sheet row) order unless the feed already has it.
+
+    The columns that tell where a row came from have then served their purpose and go.
+    """
+    origin = [c for c in ("source_file", "source_row") if c in df.columns]
+    if position and position not in df.columns:
+        df = with_position(df, origin, position)
+    return df.drop(*origin)
 
 
 def read_carrier_invoice(spark: SparkSession, path: str) -> DataFrame:
@@ -60,13 +64,17 @@ def reconcile_files(
     stamp: str | None = None,
     count_package_once: bool = False,
 ) -> str:
-    """Reconcile a carrier invoice against a shipment export; keep the report as a stamped run."""
+    """Reconcile a carrier invoice against a shipment export; keep the report as a stamped run.
+
+    The report has the headers of the carrier invoice, and those of the compared fees.
+    """
     charges = read_carrier_invoice(spark, charges_path)
     shipments = read_typed(spark, shipments_path, "shipment_records", position="shipment_id")
     if "exported_at" not in shipments.columns:
         shipments = shipments.withColumn("exported_at", F.lit(None).cast("timestamp_ntz"))
     report = reconcile(charges, shipments, count_package_once=count_package_once)
-    return write_run(report, out_root, stamp or run_stamp(dt.datetime.now()), order_by=["report_row"])
+    stamp = stamp or run_stamp(dt.datetime.now())
+    return write_run(report, out_root, stamp, order_by=["report_row"], headers=report_headers(report.columns))
 
 
 def rerate_files(spark: SparkSession, orders_path: str, invoice_path: str, card_path: str, out: str) -> None:
@@ -124,10 +132,11 @@ def merge_into_master(spark: SparkSession, normalized: DataFrame, master_root: s
 
 
 def read_master_table(spark: SparkSession, master_root: str) -> DataFrame:
-    master = read_current(spark, master_root)
+    """The manifest master, merged by export or appended to by a stream: the newest row of each order."""
+    master = read_if_exists(spark, master_root)
     if master is None:
         raise FileNotFoundError(f"no manifest master under {master_root}")
-    return master
+    return read_current(spark, master_root) if VERSION in master.columns else merge_master(None, master)
 
 
 def enrich_postal_files(spark: SparkSession, report_path: str, master_root: str, out: str) -> None:

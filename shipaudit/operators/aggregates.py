@@ -22,12 +22,11 @@ def keep_first(
     the row with the least ``order`` value via ``min_by``, which aggregates
     partially before the shuffle.
     """
-    cols = df.columns
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     picked = df.groupBy(*[F.col(k) for k in keys]).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order_cols)).alias("_first")
+        F.min_by(F.struct("*"), F.struct(*order_cols)).alias("_first")
     )
-    return picked.select(*[F.col("_first")[c].alias(c) for c in cols])
+    return picked.select("_first.*")
 
 
 def key_counts(df: DataFrame, key: str, name: str = "count") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,12 @@ def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFr
     return F.broadcast(df) if row_count_at_most(df, limit) else df
 
 
+def set_apart(rows: DataFrame, added: Iterable[str]) -> DataFrame:
+    """``rows`` with every column named like one in ``added`` renamed to ``reported_<name>``."""
+    taken = {name.lower() for name in added}
+    return rows.withColumnsRenamed({c: f"reported_{c}" for c in rows.columns if c.lower() in taken})
+
+
 def enrich(
     left: DataFrame,
     right: DataFrame,
@@ -52,5 +58,4 @@ def enrich(
     r = right.select(wrap(right_on).alias(key), *[F.col(c) if isinstance(c, str) else c for c in columns])
     sizes = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     hot = hot_keys(sizes, key, "_rows", max_group_rows or MAX_GROUP_ROWS)
-    spread = F.struct(*[F.col(c) for c in left.columns])
-    return salted_join(keyed, r, key, hot, spread, "left").drop(key, SALT)
+    return salted_join(keyed, r, key, hot, F.struct("*"), "left").drop(key, SALT)

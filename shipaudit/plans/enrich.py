@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipaudit.functions import guard_identifier, to_number, weight_band
-from shipaudit.operators import enrich, keep_first
+from shipaudit.operators import enrich, keep_first, set_apart
 from shipaudit.plans.manifest import normalize
 from shipaudit.sources.tables import read_table
 
@@ -80,10 +80,11 @@ def enrich_postal(report: DataFrame, master: DataFrame, match_null_keys: bool =
     """Postal labels with manifest costs and the carton weight as a band.
 
     The carton weight is read as pounds; a missing manifest row, a missing
-    weight or junk text reads as 0 (band ``0oz``).
+    weight or junk text reads as 0 (band ``0oz``).  All columns of the report
+    stay; one named like an added column becomes ``reported_<name>``.
     """
     joined = enrich(
-        report.select(*POSTAL_COLUMNS),
+        set_apart(report, ["manifest_row", "negotiated_cost", "markup_cost", "carton_weight"]),
         master,
         "custom_message1",
         "market_order_id",
@@ -95,7 +96,7 @@ def enrich_postal(report: DataFrame, master: DataFrame, match_null_keys: bool =
 
 
 def enrich_postal_report(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_postal(read_table(spark, root, "postal_report"), _master(spark, root))
+    return enrich_postal(read_table(spark, root, "postal_report").select(*POSTAL_COLUMNS), _master(spark, root))
 
 
 def postal_band_costs(spark: SparkSession, root: str) -> DataFrame:
@@ -109,9 +110,13 @@ def postal_band_costs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def join_freight(report: DataFrame, master: DataFrame, match_null_keys: bool = True) -> DataFrame:
-    """Freight lines joined to manifest costs by order id, before the dedupe."""
+    """Freight lines joined to manifest costs by order id, before the dedupe.
+
+    All columns of the report stay; one named like an added column becomes
+    ``reported_<name>``.
+    """
     return enrich(
-        report.select(*FREIGHT_COLUMNS),
+        set_apart(report, ["manifest_row", "negotiated_cost", "markup_cost"]),
         master,
         "billing_ref2",
         "market_order_id",
@@ -132,7 +137,7 @@ def enrich_freight(report: DataFrame, master: DataFrame, match_null_keys: bool =
 
 
 def enrich_freight_report(spark: SparkSession, root: str) -> DataFrame:
-    return enrich_freight(read_table(spark, root, "freight_report"), _master(spark, root))
+    return enrich_freight(read_table(spark, root, "freight_report").select(*FREIGHT_COLUMNS), _master(spark, root))
 
 
 def enrich_freight_report_strict_keys(spark: SparkSession, root: str) -> DataFrame:

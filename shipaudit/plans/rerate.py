@@ -34,7 +34,7 @@ from shipaudit.functions import (
     weight_band,
     zone_number,
 )
-from shipaudit.operators import bounded_broadcast
+from shipaudit.operators import bounded_broadcast, set_apart
 from shipaudit.sources.tables import read_table
 
 CARD_KEY = ["pricing_zone", "weight", "service_type"]
@@ -60,6 +60,10 @@ RERATED_COLUMNS = [
 ]
 
 
+# Those that re-rating adds to the invoice.
+ADDED_COLUMNS = RERATED_COLUMNS[RERATED_COLUMNS.index("order_row") :]
+
+
 def latest_rates(card: DataFrame) -> DataFrame:
     """One price per (zone, band, service): the row with the highest ``card_row``."""
     return (
@@ -126,8 +130,10 @@ def rerate(
     One row per invoice row and order row with ``billing_ref2 = order_id``;
     an invoice row without an order keeps one row with order columns null.
     With ``match_null_keys`` a missing order id matches a missing order id;
-    without it, missing ids match nothing.
+    without it, missing ids match nothing.  All columns of the invoice stay;
+    one named like an added column becomes ``reported_<name>``.
     """
+    invoice = set_apart(invoice, ADDED_COLUMNS)
     o = orders.select(
         F.col("billing_ref2").alias("_order_key"),
         "order_row",
@@ -155,7 +161,7 @@ def rerate(
             "total_price": F.coalesce(F.col("_card_price"), F.lit("0")),
             "total_price_amount": F.col("_card_amount"),
         }
-    ).select(*RERATED_COLUMNS)
+    ).drop("_zone_text", "_weight_text", "_card_price", "_card_amount")
 
 
 def _feeds(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -177,7 +183,7 @@ def rate_lookup_report(spark: SparkSession, root: str) -> DataFrame:
 
 def rerate_invoice(spark: SparkSession, root: str) -> DataFrame:
     """The re-rated consolidator invoice."""
-    return rerate(*_feeds(spark, root))
+    return rerate(*_feeds(spark, root)).select(*RERATED_COLUMNS)
 
 
 def rerate_invoice_strict_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -27,6 +27,22 @@ HEADER_MAP = {
     "Billed Weight": "billed_weight",
     "Zone": "zone",
     "Net Amount": "net_amount",
+    "Sender Name": "sender_name",
+    "Sender Company Name": "sender_company_name",
+    "Sender Address Line 1": "sender_address_line_1",
+    "Sender Address Line 2": "sender_address_line_2",
+    "Sender City": "sender_city",
+    "Sender State": "sender_state",
+    "Sender Postal": "sender_postal",
+    "Sender Country": "sender_country",
+    "Receiver Name": "receiver_name",
+    "Receiver Company Name": "receiver_company_name",
+    "Receiver Address Line 1": "receiver_address_line_1",
+    "Receiver Address Line 2": "receiver_address_line_2",
+    "Receiver City": "receiver_city",
+    "Receiver State": "receiver_state",
+    "Receiver Postal": "receiver_postal",
+    "Receiver Country": "receiver_country",
     # shipping-system export
     "Order Number": "order_number",
     "Carrier Fee": "carrier_fee",
@@ -98,6 +114,17 @@ CARRIER_INVOICE_NAMES = [
         "name", "company_name", "address_line_1", "address_line_2", "city", "state", "postal", "country")],
 ]
 
+# Headers of the written reconciliation report that are not those of the invoice.
+FEE_HEADERS = {
+    "billed_fee": "Carrier Fee(UPS)",
+    "recorded_text": "Carrier Fee(SS)",
+    "fee_match": "Carrier Fee Match",
+    "difference": "Difference",
+}
+
+# Words that exports write for a missing value.
+MISSING_WORDS = ["", "#N/A", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "NaN", "nan", "None"]
+
 MONEY = "decimal(18,2)"
 
 # Per feed: columns a job cannot run without, and measure types to cast.
@@ -135,10 +162,23 @@ def conform(df: DataFrame, mapping: dict[str, str] = HEADER_MAP) -> DataFrame:
 
 
 def typed_feed(df: DataFrame, feed: str) -> DataFrame:
-    """Conform headers, check the feed's required columns and cast its measures."""
+    """Conform headers, check the feed's required columns and cast its measures.
+
+    A word for a missing value is read as missing in the required columns,
+    which hold the keys; elsewhere it may be a name or a country code.
+    """
     required, types = FEEDS[feed]
     conformed = require_columns(conform(df), required, feed)
-    return cast_columns(conformed, types)
+    present = {c: F.when(~F.col(c).isin(MISSING_WORDS), F.col(c)) for c in required}
+    return cast_columns(conformed.withColumns(present), types)
+
+
+def report_headers(columns: list[str]) -> dict[str, str]:
+    """The header that exports use for each of these report columns; helper columns have none."""
+    headers = dict(FEE_HEADERS)
+    for header, name in HEADER_MAP.items():
+        headers.setdefault(name, header)  # the carrier invoice's headers come first
+    return {c: headers[c] for c in columns if c in headers}
 
 
 def select_positions(df: DataFrame, positions: list[int], data_columns: list[str] | None = None) -> DataFrame:

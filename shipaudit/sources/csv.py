@@ -68,6 +68,11 @@ def read_csv_text(
     return df
 
 
+def named(name: str) -> Column:
+    """The column with this very name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(df: DataFrame, required: Iterable[str], feed: str = "feed") -> DataFrame:
     """Check that ``df`` has every required column; other columns pass through."""
     missing = [c for c in required if c not in df.columns]

@@ -2,7 +2,8 @@
 
 Invoice files land in a folder, one headed CSV per invoice.  A load run
 
-1. lists the files and skips those the ledger already records,
+1. lists the files and skips those the ledger already records; a file that is
+   delivered again under its name, say corrected, replaces the first one,
 2. reads each new file's header and rejects, whole, any file that lacks a
    required column (the ledger records why),
 3. reads the accepted files as text, grouped by identical header, casts the
@@ -42,7 +43,7 @@ CHARGE_TYPES = {
     "received_at": "timestamp_ntz",
 }
 
-LEDGER_SCHEMA = "path string, status string, detail string, loaded_at timestamp"
+LEDGER_SCHEMA = "path string, status string, detail string, modified timestamp, loaded_at timestamp"
 _PARTITION = "source_file_id"
 _BOM = "\ufeff"
 
@@ -74,7 +75,7 @@ def list_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> DataFr
         .option("pathGlobFilter", glob)
         .option("recursiveFileLookup", True)
         .load(landing)
-        .select("path")
+        .select("path", F.col("modificationTime").alias("modified"))
     )
 
 
@@ -108,11 +109,12 @@ def load_charge_files(
     types: dict[str, str] = CHARGE_TYPES,
 ) -> LoadResult:
     """Load every new charge file under ``landing`` into ``table``; record it in ``ledger``."""
-    known = read_ledger(spark, ledger).select("path")
-    new = [r["path"] for r in list_files(spark, landing).join(known, "path", "left_anti").collect()]
+    known = read_ledger(spark, ledger).select("path", "modified")
+    unseen = list_files(spark, landing).join(known, ["path", "modified"], "left_anti")
+    new = {r["path"]: r["modified"] for r in unseen.collect()}
     if not new:
         return LoadResult([], {})
-    headers = file_headers(spark, new)
+    headers = file_headers(spark, list(new))
     rejected = {p: [c for c in required if c not in h] for p, h in headers.items()}
     rejected = {p: m for p, m in rejected.items() if m}
     accepted = [p for p in new if p in headers and p not in rejected]
@@ -131,11 +133,11 @@ def load_charge_files(
             .mode("overwrite")
             .parquet(table)
         )
-    entries = [(p, "loaded", None) for p in accepted] + [
-        (p, "rejected", "missing columns: " + ", ".join(m)) for p, m in rejected.items()
+    entries = [(p, "loaded", None, new[p]) for p in accepted] + [
+        (p, "rejected", "missing columns: " + ", ".join(m), new[p]) for p, m in rejected.items()
     ]
     (
-        spark.createDataFrame(entries, "path string, status string, detail string")
+        spark.createDataFrame(entries, "path string, status string, detail string, modified timestamp")
         .withColumn("loaded_at", F.current_timestamp())
         .write.mode("append")
         .parquet(ledger)
@@ -149,4 +151,7 @@ def read_charge_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def rejected_files(spark: SparkSession, ledger: str) -> DataFrame:
-    return read_ledger(spark, ledger).where(F.col("status") == "rejected")
+    """Files whose last delivery was rejected."""
+    entries = read_ledger(spark, ledger)
+    last = entries.groupBy("path").agg(F.max_by(F.struct("*"), "loaded_at").alias("entry"))
+    return last.select("entry.*").where(F.col("status") == "rejected")

@@ -27,19 +27,28 @@ def csv_writer(df: DataFrame):
     )
 
 
-def write_report(df: DataFrame, path: str, order_by: list[str] | None = None, mode: str = "overwrite") -> None:
+def write_report(
+    df: DataFrame,
+    path: str,
+    order_by: list[str] | None = None,
+    mode: str = "overwrite",
+    headers: dict[str, str] | None = None,
+) -> None:
     """Write a report as a headed CSV folder, without index, missing values empty.
 
     With ``order_by`` the rows are range-partitioned on it, so the part files
-    read in name order give the rows in report order.
+    read in name order give the rows in report order.  ``headers`` names the
+    columns to write, in order, with the header of each.
     """
     out = df.orderBy(*order_by) if order_by else df
+    if headers:
+        out = out.select(*[F.col(name).alias(header) for name, header in headers.items()])
     csv_writer(out).mode(mode).csv(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """Read a written report back as text columns."""
-    return read_csv_text(spark, path)
+    """Read a written report back as text columns; values may hold line breaks."""
+    return read_csv_text(spark, path, multi_line=True)
 
 
 def run_stamp(ts) -> str:
@@ -47,20 +56,20 @@ def run_stamp(ts) -> str:
     return ts.strftime(RUN_STAMP_FORMAT)
 
 
-def write_run(df: DataFrame, root: str, stamp: str, order_by: list[str] | None = None) -> str:
+def write_run(df: DataFrame, root: str, stamp: str, order_by: list[str] | None = None, headers: dict[str, str] | None = None) -> str:
     """Store one run of a report as ``root/run_ts=<stamp>``; returns the run folder.
 
     Only that folder is replaced, so earlier runs stay untouched and readable
     while a new run is written; a run appears when its write commits.
     """
     path = f"{root.rstrip('/')}/run_ts={stamp}"
-    write_report(df, path, order_by=order_by)
+    write_report(df, path, order_by=order_by, headers=headers)
     return path
 
 
 def read_runs(spark: SparkSession, root: str) -> DataFrame:
     """All stored runs under ``root``; ``run_ts`` is the stamp text."""
-    return read_csv_text(spark, root).withColumn("run_ts", F.col("run_ts").cast("string"))
+    return read_csv_text(spark, root, multi_line=True).withColumn("run_ts", F.col("run_ts").cast("string"))
 
 
 def run_counts(spark: SparkSession, root: str) -> DataFrame:

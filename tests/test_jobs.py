@@ -29,7 +29,7 @@ def test_reconcile_from_exports(spark, scratch):
                            ["PO1234567", "1Z2", "11.00"], ["A-1", "1Z3", "6.25"]]))
     run = jobs.reconcile_files(spark, f"{scratch}/ups", f"{scratch}/ss", f"{scratch}/out", stamp="20240105093000")
     rows = read_report(spark, run).collect()
-    got = [(r.shipment_reference_number_1, r.billed_fee, r.recorded_text, r.fee_match) for r in rows]
+    got = [(r["Shipment Reference Number 1"], r["Carrier Fee(UPS)"], r["Carrier Fee(SS)"], r["Carrier Fee Match"]) for r in rows]
     assert got == [
         ("A-1", "6.25", "6.25", "Yes"),
         ("PO1234567-2", "10.00", "10.0", "Yes"),
