@@ -8,17 +8,24 @@ term t reveals of a value e is the share of e's information that t carries,
     disclosure(e, t) = pmi(e, t) / information(e)
                      = log(N * n(e, t) / (n(e) * n(t))) / log(N / n(e)),
 
-with counts of documents over the whole corpus: 1 for a term that only occurs
-together with the value, 0 for one that is independent of it.  In documents
-that hold the value, terms above one threshold are generalised and terms above
-a higher one removed.  Copies of a text count as one witness, and a term needs
-several.  Documents without personal data are left as they are.
+with counts of different texts over the whole corpus: 1 for a term that only
+occurs together with the value, 0 for one that is independent of it.  In
+documents that hold the value, terms above one threshold are generalised and
+terms above a higher one removed.  Documents without personal data are left as
+they are.
+
+Every term counts from its first text on.  But most words are rare, and some
+stand in the text of a value by chance.  So n(t) is smoothed while few texts
+hold both: as if the term stood in some further texts, more of them the farther
+it is from the value.
 
 Everything is made of built-in functions, joins and aggregations.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,8 +45,11 @@ _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
-#: Different texts that must hold both a value and a term before the term counts as revealing.
-MIN_WITNESSES = 3
+#: From so many different texts with both a value and a term on, chance is ruled out and counts are not smoothed.
+SURE_FROM = 3
+#: Further texts that a term is taken to stand in when one text holds it beside the value, and words of distance that add one more.
+UNSEEN_TEXTS = 2
+WORDS_PER_UNSEEN = 10
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"
@@ -92,45 +102,83 @@ def personal_data(text: Column) -> Column:
     return F.concat(*kinds)
 
 
-def _terms(text: Column) -> Column:
-    """The distinct words of a text, with A-Z lower-cased."""
-    words = F.split(F.translate(text, _UPPER, _UPPER.lower()), f"[^{_LETTER}]+")
-    return F.filter(F.array_distinct(words), lambda w: F.length(w) > 2)
+def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
+    """The text with ``mark(span, overlaps)`` in place of each span; ``overlaps`` tells that an earlier one reaches into it."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+    by_place = F.array_sort(
+        F.transform(
+            spans,
+            lambda s, i: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"), i.alias("i")),
+        )
+    )
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
+        parts = F.concat(state["parts"], F.array(before, mark(span, span["start"] < state["at"])))
+        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), parts.alias("parts"))
+
+    rest = lambda state: F.concat(
+        F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
+    )
+    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, step, rest)).otherwise(text)
+
+
+def _words(text: Column, spans: Column) -> Column:
+    """The words outside the spans in order, with A-Z lower-cased, and ``V<i>`` where the span ``i`` stands."""
+    lower = F.translate(text, _UPPER, _UPPER.lower())
+    marked = _replaced(lower, spans, lambda span, overlaps: F.concat(F.lit(" V"), span["i"].cast("string"), F.lit(" ")))
+    return F.filter(F.split(marked, f"[^{_LETTER}]+"), lambda w: (F.length(w) > 2) | _is_value(w))
+
+
+def _is_value(word: Column) -> Column:
+    return F.startswith(word, F.lit("V"))
 
 
 def revealing_terms(
-    texts: DataFrame, private: DataFrame, generalise_from: float = GENERALISE_FROM, witnesses: int = MIN_WITNESSES
+    texts: DataFrame, private: DataFrame, generalise_from: float = GENERALISE_FROM, sure_from: int = SURE_FROM
 ) -> DataFrame:
-    """``value, term, disclosure`` for terms that reveal a personal value.
+    """``key, value, term, disclosure`` for terms that reveal a personal value of the text with this key.
 
-    ``texts`` has the column ``text`` of the whole corpus; ``private`` has
-    ``text`` and ``spans`` of the documents with personal data.
+    Both tables have ``key`` (equal for equal texts), ``text`` and ``spans``:
+    ``texts`` of the whole corpus, ``private`` of the documents with personal data.
     """
-    seen = private.select(F.explode(F.array_distinct("spans.value")).alias("value"), F.sha2("text", 256).alias("hash"), "text")
-    repeated = seen.groupBy("value").agg(F.count_distinct("hash").alias("n_value")).where(F.col("n_value") >= witnesses)
-    repeated = materialize(repeated)
-    once = seen.join(bounded_broadcast(repeated), "value").groupBy("value", "hash").agg(
-        F.first("text").alias("text"), F.first("n_value").alias("n_value")
+    total = F.lit(float(max(texts.count(), 2)))
+    terms = F.array_distinct(F.filter(_words(F.col("text"), F.col("spans")), lambda w: ~_is_value(w)))
+    spread = (
+        texts.select(F.lit(1).alias("share"), F.explode(terms).alias("term"))
+        .groupBy("term")
+        .agg(F.round(F.sum("share")).alias("n_term"))
     )
-    both = (
-        once.select("value", "n_value", F.explode(_terms(F.col("text"))).alias("term"))
+    once = private.select("key", "text", "spans").dropDuplicates(["key"])
+    once = materialize(once.select("key", F.col("spans.value").alias("values"), _words(F.col("text"), F.col("spans")).alias("words")))
+    marks = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda m: _is_value(m["word"]))
+    value = lambda m: F.get("values", F.substring(m["word"], 2, 9).cast("int"))
+    values = once.select("key", F.inline(F.transform(marks, lambda m: F.struct(m["at"].alias("value_at"), value(m).alias("value")))))
+    n_value = values.groupBy("value").agg(F.count_distinct("key").alias("n_value"))
+    words = once.select("key", F.posexplode("words").alias("at", "term")).where(~_is_value(F.col("term")))
+    # A term in more texts than this stays below the threshold even if all texts of the value hold it.
+    most = F.col("n_value") * F.pow(total / F.col("n_value"), F.lit(1 - generalise_from)) + 1e-6
+    pairs = materialize(
+        values.join(n_value, "value")
+        .join(words.join(spread, "term"), "key")
+        .where(F.col("n_term") <= most)
         .where(~F.contains(F.translate("value", _UPPER, _UPPER.lower()), F.col("term")))
-        .groupBy("value", "term")
-        .agg(F.count(F.lit(1)).alias("n_both"), F.first("n_value").alias("n_value"))
-        .where(F.col("n_both") >= witnesses)
+        .groupBy("key", "value", "term")
+        .agg(
+            F.min(F.abs(F.col("at") - F.col("value_at"))).alias("distance"),
+            F.first("n_value").alias("n_value"),
+            F.first("n_term").alias("n_term"),
+        )
     )
-    both = materialize(both)
-    wanted = bounded_broadcast(materialize(both.select("term").distinct()))
-    words = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    spread = words.join(wanted, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("n_term"))
-    total = F.lit(float(max(texts.count(), 2)))
-    # Copies add to n_term but not to n_both, so a term's disclosure is never overstated.
-    pmi = F.log(total * F.col("n_both") / (F.col("n_value") * F.col("n_term")))
-    information = F.log(total / F.col("n_value"))
-    scored = both.join(spread, "term").select(
-        "value", "term", F.when(information > 0, pmi / information).otherwise(0.0).alias("disclosure")
+    both = pairs.groupBy("value", "term").agg(
+        F.count(F.lit(1)).alias("n_both"), *[F.min(c).alias(c) for c in ("distance", "n_value", "n_term")]
     )
-    return scored.where(F.col("disclosure") >= generalise_from)
+    doubt = F.greatest(sure_from - F.col("n_both"), F.lit(0)) / max(sure_from - 1, 1)
+    n_term = F.col("n_term") + doubt * (UNSEEN_TEXTS + F.col("distance") / WORDS_PER_UNSEEN)
+    pmi = F.log(total * F.col("n_both") / (F.col("n_value") * n_term))
+    information = F.log(total / F.col("n_value"))
+    scored = both.select("value", "term", F.when(information > 0, pmi / information).otherwise(0.0).alias("disclosure"))
+    return pairs.select("key", "value", "term").join(scored.where(F.col("disclosure") >= generalise_from), ["value", "term"])
 
 
 def find_private(
@@ -138,7 +186,7 @@ def find_private(
     text_column: str = "text",
     generalise_from: float = GENERALISE_FROM,
     remove_from: float = REMOVE_FROM,
-    witnesses: int = MIN_WITNESSES,
+    sure_from: int = SURE_FROM,
 ) -> DataFrame:
     """``record`` (the columns of ``docs``), ``text`` and ``spans`` of every row.
 
@@ -149,16 +197,14 @@ def find_private(
     """
     text = F.coalesce(docs[text_column], F.lit(""))
     rows = docs.select(F.struct(*[docs[c].alias(c) for c in docs.columns]).alias("record"), text.alias("text"))
-    rows = rows.withColumn("spans", personal_data(F.col("text")))
-    clean = rows.where(F.size("spans") == 0)
-    private = materialize(rows.where(F.size("spans") > 0).withColumn("row", F.monotonically_increasing_id()))
-    revealing = materialize(revealing_terms(rows.select("text"), private, generalise_from, witnesses))
-    held = private.select("row", F.explode(F.array_distinct("spans.value")).alias("value"), "text")
-    known = bounded_broadcast(materialize(revealing.select("value").distinct()))
-    held = held.join(known, "value", "left_semi").select("row", "value", F.explode(_terms(F.col("text"))).alias("term"))
+    rows = rows.withColumn("key", F.xxhash64("text")).withColumn("spans", personal_data(F.col("text")))
+    clean = rows.where(F.size("spans") == 0).drop("key")
+    private = materialize(rows.where(F.size("spans") > 0))
     told = (
-        held.join(revealing, ["value", "term"])
-        .groupBy("row")
+        revealing_terms(rows.select("key", "text", "spans"), private, generalise_from, sure_from)
+        .groupBy("key", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
+        .groupBy("key")
         .agg(
             F.collect_set(F.when(F.col("disclosure") < remove_from, F.col("term"))).alias("generalise"),
             F.collect_set(F.when(F.col("disclosure") >= remove_from, F.col("term"))).alias("remove"),
@@ -176,24 +222,15 @@ def find_private(
         return F.when(F.size(terms) > 0, found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
     more = F.concat("spans", places("generalise", "term"), places("remove", "removed"))
-    private = private.join(told, "row", "left").select("record", "text", more.alias("spans"))
+    private = private.join(materialize(told), "key", "left").select("record", "text", more.alias("spans"))
     return clean.unionByName(private)
 
 
 def redact(text: Column, spans: Column) -> Column:
     """The text with its spans replaced by their kind in brackets, and removed terms left out."""
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
-    by_place = F.array_sort(
-        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))
-    )
 
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        mark = F.when(span["kind"] == "removed", "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
-        parts = F.when(span["start"] >= state["at"], F.concat(state["parts"], F.array(before, mark)))
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"), F.coalesce(parts, state["parts"]).alias("parts"))
+    def mark(span: Column, overlaps: Column) -> Column:
+        hidden = overlaps | (span["kind"] == "removed")
+        return F.when(hidden, "").otherwise(F.concat(F.lit("["), span["kind"], F.lit("]")))
 
-    rest = lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
-    )
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, step, rest)).otherwise(text)
+    return _replaced(text, spans, mark)

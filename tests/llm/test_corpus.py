@@ -179,6 +179,21 @@ def test_personal_data_and_revealing_terms(spark):
     assert [s.kind for s in rows[68].spans] == ["ip", "card", "phone"]
 
 
+def _redacted(spark, told: list[str], others: int) -> list[str]:
+    """``told`` after redaction in a corpus with other, made-up texts."""
+    texts = told + [f"note {i} common words wrote today" for i in range(others)]
+    found = privacy.find_private(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    rows = found.select("record.doc_id", privacy.redact(F.col("text"), F.col("spans")).alias("clean")).collect()
+    return [r.clean for r in sorted(rows, key=lambda r: r.doc_id)[: len(told)]]
+
+
+def test_terms_reveal_a_value_of_one_text(spark):
+    # Made-up address and name; "quillon" is as rare, but far from the address.
+    told = "zanzibarov wrote to a.b@mail.example.org today " + "common words " * 200 + "quillon"
+    (clean,) = _redacted(spark, [told], 1000)
+    assert clean.startswith("[term] wrote to [email] today common") and clean.endswith("words quillon")
+
+
 def test_shards_hold_every_row_once(docs, texts, scratch):
     rows = sharding.write_shards(docs, f"{scratch}/shards", 4, bucket_bytes=500).collect()
     assert sorted(r.record.doc_id for r in rows) == sorted(texts)
