@@ -162,7 +162,6 @@ def revealing_terms(
         values.join(n_value, "value")
         .join(words.join(spread, "term"), "key")
         .where(F.col("n_term") <= most)
-        .where(~F.contains(F.translate("value", _UPPER, _UPPER.lower()), F.col("term")))
         .groupBy("key", "value", "term")
         .agg(
             F.min(F.abs(F.col("at") - F.col("value_at"))).alias("distance"),

@@ -194,6 +194,12 @@ def test_terms_reveal_a_value_of_one_text(spark):
     assert clean.startswith("[term] wrote to [email] today common") and clean.endswith("words quillon")
 
 
+def test_names_that_an_address_holds_are_masked(spark):
+    # Made-up name and address.
+    told = [f"note {i} Anna Smith wrote to anna.smith@example.org today" for i in range(4)]
+    assert _redacted(spark, told, 100)[0] == "note 0   wrote to [email] today"
+
+
 def test_shards_hold_every_row_once(docs, texts, scratch):
     rows = sharding.write_shards(docs, f"{scratch}/shards", 4, bucket_bytes=500).collect()
     assert sorted(r.record.doc_id for r in rows) == sorted(texts)
