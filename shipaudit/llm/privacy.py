@@ -142,10 +142,13 @@ def revealing_terms(
     Both tables have ``key`` (equal for equal texts), ``text`` and ``spans``:
     ``texts`` of the whole corpus, ``private`` of the documents with personal data.
     """
-    total = F.lit(float(max(texts.count(), 2)))
+    copies = materialize(texts.groupBy("key").agg(F.count(F.lit(1)).alias("copies")))
+    total = F.lit(float(max(copies.count(), 2)))
+    # Each of n copies adds 1/n, so that together they count as one text.
     terms = F.array_distinct(F.filter(_words(F.col("text"), F.col("spans")), lambda w: ~_is_value(w)))
     spread = (
-        texts.select(F.lit(1).alias("share"), F.explode(terms).alias("term"))
+        texts.join(bounded_broadcast(copies.where("copies > 1")), "key", "left")
+        .select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.round(F.sum("share")).alias("n_term"))
     )
