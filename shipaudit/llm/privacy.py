@@ -50,6 +50,8 @@ SURE_FROM = 3
 #: Further texts that a term is taken to stand in when one text holds it beside the value, and words of distance that add one more.
 UNSEEN_TEXTS = 2
 WORDS_PER_UNSEEN = 10
+#: Further texts, at any count, for words of one or two ASCII characters that no text writes with a capital ("to", "14"; not "Li").
+UNSEEN_SHORT = 5
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LETTER = r"0-9A-Za-z\x{80}-\x{10FFFF}"
@@ -127,7 +129,7 @@ def _words(text: Column, spans: Column) -> Column:
     """The words outside the spans in order, with A-Z lower-cased, and ``V<i>`` where the span ``i`` stands."""
     lower = F.translate(text, _UPPER, _UPPER.lower())
     marked = _replaced(lower, spans, lambda span, overlaps: F.concat(F.lit(" V"), span["i"].cast("string"), F.lit(" ")))
-    return F.filter(F.split(marked, f"[^{_LETTER}]+"), lambda w: (F.length(w) > 2) | _is_value(w))
+    return F.filter(F.split(marked, f"[^{_LETTER}]+"), lambda w: w != "")
 
 
 def _is_value(word: Column) -> Column:
@@ -153,12 +155,23 @@ def revealing_terms(
         .agg(F.round(F.sum("share")).alias("n_term"))
     )
     once = private.select("key", "text", "spans").dropDuplicates(["key"])
-    once = materialize(once.select("key", F.col("spans.value").alias("values"), _words(F.col("text"), F.col("spans")).alias("words")))
+    short_names = F.regexp_extract_all("text", F.lit(f"(?<![{_LETTER}])(?:[A-Z][0-9A-Za-z]?|[0-9a-z][A-Z])(?![{_LETTER}])"), F.lit(0))
+    once = materialize(
+        once.select(
+            "key",
+            F.col("spans.value").alias("values"),
+            _words(F.col("text"), F.col("spans")).alias("words"),
+            F.transform(F.array_distinct(short_names), F.lower).alias("names"),
+        )
+    )
     marks = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda m: _is_value(m["word"]))
     value = lambda m: F.get("values", F.substring(m["word"], 2, 9).cast("int"))
     values = once.select("key", F.inline(F.transform(marks, lambda m: F.struct(m["at"].alias("value_at"), value(m).alias("value")))))
     n_value = values.groupBy("value").agg(F.count_distinct("key").alias("n_value"))
-    words = once.select("key", F.posexplode("words").alias("at", "term")).where(~_is_value(F.col("term")))
+    vague = lambda w: (F.octet_length(w) <= 2) & ~F.array_contains("names", w)
+    words = once.select(
+        "key", F.inline(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("term"), vague(w).alias("vague"))))
+    ).where(~_is_value(F.col("term")))
     # A term in more texts than this stays below the threshold even if all texts of the value hold it.
     most = F.col("n_value") * F.pow(total / F.col("n_value"), F.lit(1 - generalise_from)) + 1e-6
     pairs = materialize(
@@ -170,13 +183,15 @@ def revealing_terms(
             F.min(F.abs(F.col("at") - F.col("value_at"))).alias("distance"),
             F.first("n_value").alias("n_value"),
             F.first("n_term").alias("n_term"),
+            F.min("vague").alias("vague"),
         )
     )
     both = pairs.groupBy("value", "term").agg(
-        F.count(F.lit(1)).alias("n_both"), *[F.min(c).alias(c) for c in ("distance", "n_value", "n_term")]
+        F.count(F.lit(1)).alias("n_both"), *[F.min(c).alias(c) for c in ("distance", "n_value", "n_term", "vague")]
     )
     doubt = F.greatest(sure_from - F.col("n_both"), F.lit(0)) / max(sure_from - 1, 1)
     n_term = F.col("n_term") + doubt * (UNSEEN_TEXTS + F.col("distance") / WORDS_PER_UNSEEN)
+    n_term += F.when(F.col("vague"), UNSEEN_SHORT).otherwise(0)
     pmi = F.log(total * F.col("n_both") / (F.col("n_value") * n_term))
     information = F.log(total / F.col("n_value"))
     scored = both.select("value", "term", F.when(information > 0, pmi / information).otherwise(0.0).alias("disclosure"))

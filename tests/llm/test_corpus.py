@@ -206,6 +206,12 @@ def test_copies_of_a_text_do_not_hide_a_term(spark):
     assert _redacted(spark, told + told[:1] * 40, 200)[0] == "note 0 common  wrote to [email] today"
 
 
+def test_short_names_are_masked(spark):
+    # Made-up names and address.
+    told = [f"note {i} common Li 王 wrote to a.b@mail.example.org today" for i in range(4)]
+    assert _redacted(spark, told, 100)[0] == "note 0 common   wrote to [email] today"
+
+
 def test_shards_hold_every_row_once(docs, texts, scratch):
     rows = sharding.write_shards(docs, f"{scratch}/shards", 4, bucket_bytes=500).collect()
     assert sorted(r.record.doc_id for r in rows) == sorted(texts)
