@@ -10,6 +10,7 @@ only new ones.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -33,8 +34,9 @@ def default_ranks() -> str:
 class CachedTokenizer(dict):
     """Maps pieces of text to token ids as little-endian 32-bit integers, filling itself on demand.
 
-    ``ranks`` is a file of base64 tokens and their ids.  Strings of special
-    tokens in a text are ordinary text.
+    ``ranks`` is a file of base64 tokens and their ids.  The JSON file of the
+    same name lists added tokens, such as the end of a text; where their strings
+    stand in a text, they get their own ids, as in the tokenizers library.
     """
 
     def __init__(self, ranks: str):
@@ -44,6 +46,11 @@ class CachedTokenizer(dict):
         self._encode = tiktoken.Encoding(
             "byte-level", pat_str=PATTERN, mergeable_ranks=table, special_tokens={}
         )._core_bpe.encode_ordinary
+        with open(os.path.splitext(ranks)[0] + ".json", encoding="utf-8") as described:
+            added = json.load(described)["added_tokens"]
+        self._added = {token["content"]: array("I", [token["id"]]).tobytes() for token in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._split_added = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split if added else None
 
     def __missing__(self, piece: str) -> bytes:
         ids = array("I", self._encode(piece)).tobytes()
@@ -55,6 +62,13 @@ class CachedTokenizer(dict):
         """The ids of a whole text, four bytes each."""
         if len(self) > KEPT_PIECES:
             self.clear()
+        if self._split_added and any(token in text for token in self._added):
+            parts = self._split_added(text)
+            return b"".join(self._added[part] if i % 2 else self._plain_ids(part) for i, part in enumerate(parts))
+        return self._plain_ids(text)
+
+    def _plain_ids(self, text: str) -> bytes:
+        """The ids of a text without added tokens."""
         if _SPACES.search(text):
             pieces = _CUT.split(text)
         else:

@@ -230,9 +230,8 @@ def test_one_more_shard_takes_rows_only_into_itself(spark):
 
 def test_token_ids_equal_the_tokenizers_library(texts):
     plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    plain.encode_special_tokens = True
     quick = CachedTokenizer(default_ranks())
-    for text in [*texts.values(), "a  b\n\n  c's <|endoftext|> x \0 y\t z ", "   "]:
+    for text in [*texts.values(), "a  b\n\n  c's <|endoftext|> x \0 y\t z ", "<|endoftext|><|endoftext|> a  <|endoftext|>", "   "]:
         ids = np.array(plain.encode(text or "", add_special_tokens=False).ids, dtype="<u4")
         assert quick.ids(text or "") == ids.tobytes()
 
