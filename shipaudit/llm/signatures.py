@@ -1,7 +1,7 @@
 """Signatures of licences: hand-written regexes over lower-case words with single spaces between them.
 
 Each line is ``keyword | label | regex``.  A regex is only tried on texts that
-hold its keyword.  Levels are ordered from weak to strong: a licence's name, a
+hold its keyword, so every match must contain the keyword.  Levels are ordered from weak to strong: a licence's name, a
 notice that grants or names it, a machine-readable tag, and a sentence of the
 licence text itself.
 """
@@ -74,7 +74,7 @@ commons clause | commons-clause | commons clause( licen[cs]e)?( condition)?
 polyform | polyform | polyform (noncommercial|small business|shield|strict|perimeter|internal use) licen[cs]e
 isc | isc | isc licen[cs]e
 zlib | zlib | zlib( libpng)? licen[cs]e
-libpng | libpng | (lib)?png( reference library)? licen[cs]e
+png | libpng | (lib)?png( reference library)? licen[cs]e
 unlicense | unlicense | unlicense
 wtfpl | wtfpl | wtfpl
 do what the | wtfpl | do what the [a-z]+ you want to public licen[cs]e
@@ -106,7 +106,7 @@ sun public | spl-1.0 | sun public licen[cs]e
 sleepycat | sleepycat | sleepycat( public)? licen[cs]e
 vim | vim | vim licen[cs]e
 zope | zpl | zope public licen[cs]e
-qt public | qpl-1.0 | qt? public licen[cs]e
+public licen | qpl-1.0 | qt? public licen[cs]e
 latex | lppl | latex project public licen[cs]e
 mulan | mulanpsl | mulan( permissive software| psl)( licen[cs]e)?
 blue oak | blueoak-1.0.0 | blue oak model licen[cs]e
@@ -161,7 +161,7 @@ mozilla org | mpl-2.0 | (https? )?(www )?mozilla org mpl 2 0
 mozilla | mpl-1.1 | subject to the mozilla public license version 1 1
 eclipse | epl-2.0 | made available under the terms of the eclipse public license( v)? 2 0
 eclipse | epl-1.0 | made available under the terms of the eclipse public license v1? ?(1 )?0
-cddl | cddl | subject to the terms of the common development and distribution license( the license)?
+common development | cddl | subject to the terms of the common development and distribution license( the license)?
 artistic | artistic | (released|distributed|licensed|available) under (the )?(terms of )?the artistic licen[cs]e
 boost | bsl-1.0 | distributed under the boost software license version 1 0
 boost org | bsl-1.0 | (https? )?www boost org license 1 0 txt
@@ -204,10 +204,10 @@ spdx | unlicense | spdx license identifier unlicense
 spdx | cc0-1.0 | spdx license identifier cc0 1 0
 spdx | cc-by-4.0 | spdx license identifier cc by 4 0
 spdx | cc-by-sa-4.0 | spdx license identifier cc by sa 4 0
-classifier | mit | license osi approved mit license
-classifier | apache | license osi approved apache software license
-classifier | bsd | license osi approved bsd license
-classifier | gpl | license osi approved gnu general public license( v[23])?
+osi approved | mit | license osi approved mit license
+osi approved | apache | license osi approved apache software license
+osi approved | bsd | license osi approved bsd license
+osi approved | gpl | license osi approved gnu general public license( v[23])?
 """
 
 #: Sentences of licence texts.
@@ -230,10 +230,10 @@ you should have received | gpl | you should have received a copy of the gnu gene
 you should have received | lgpl | you should have received a copy of the gnu lesser general public license along with
 you should have received | agpl | you should have received a copy of the gnu affero general public license along with
 linking | lgpl | work that uses the library( [a-z]+){0,12} linking
-remote network | agpl-3.0 | users interacting with it remotely through a computer network
+remotely through | agpl-3.0 | users interacting with it remotely through a computer network
 source code form | mpl-2.0 | this source code form is subject to the terms of the mozilla public license
 incompatible with secondary | mpl-2.0 | incompatible with secondary licenses
-program and accompanying | epl | this program and the accompanying materials are made available under the terms of
+program and the accompanying | epl | this program and the accompanying materials are made available under the terms of
 as is without any express | zlib | provided as is without any express or implied warranty in no event will the authors be held liable
 must not be misrepresented | zlib | the origin of this software must not be misrepresented
 machine executable | bsl-1.0 | solely in the form of machine executable object code generated by a source language processor

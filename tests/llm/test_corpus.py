@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shipaudit.llm import chat, decontaminate, licenses, packing, passages, privacy, quality, set_join, sharding, warc
+from shipaudit.llm import chat, decontaminate, licenses, packing, passages, privacy, quality, set_join, sharding, signatures, warc
 from shipaudit.llm.tokens import CachedTokenizer, default_ranks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -179,6 +179,33 @@ def test_personal_data_and_revealing_terms(spark):
     assert [s.kind for s in rows[68].spans] == ["ip", "card", "phone"]
 
 
+def _variants(parsed) -> list[str]:
+    """Strings that a parsed regex matches: every branch, and each repeat at its least and once more."""
+    found = [""]
+    for kind, value in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            own = [chr(value)]
+        elif kind == "IN":
+            own = [chr(x if isinstance(x, int) else x[0]) for _, x in value]
+        elif kind == "BRANCH":
+            own = [v for branch in value[1] for v in _variants(branch)]
+        elif kind == "SUBPATTERN":
+            own = _variants(value[-1])
+        else:
+            least, most, inner = value
+            own = [v * n for n in {least, min(least + 1, most)} for v in (_variants(inner) if n else [""])]
+        found = [a + b for a in found for b in own]
+    return found
+
+
+def test_every_licence_match_holds_its_keyword():
+    for rule in signatures.signatures():
+        matches = _variants(re._parser.parse(rule.pattern))
+        assert all(re.fullmatch(rule.pattern, m) for m in matches)
+        assert [m for m in matches if rule.keyword not in m] == [], rule
+
+
 def _redacted(spark, told: list[str], others: int) -> list[str]:
     """``told`` after redaction in a corpus with other, made-up texts."""
     texts = told + [f"note {i} common words wrote today" for i in range(others)]
