@@ -1,7 +1,7 @@
 """Bring chat records of many layouts into one training format.
 
-Records are JSON text.  The paths of a record's fields, down to those of the
-first element of each list, are sorted and hashed; this fingerprint selects the
+Records are JSON text.  The paths of a record's fields, down to those of all
+elements of each list, are sorted and hashed; this fingerprint selects the
 layout, a declaration of where roles and texts are.  So a mixed feed needs no
 column that names its layouts, and a record of an unknown one is reported
 rather than misread.
@@ -50,12 +50,16 @@ _CONTROL = r"(?=\|[a-z_]+\|>|/?s>|/?SYS>>|/?INST\])"
 
 
 def field_paths(record: Column) -> Column:
-    """Sorted paths of a JSON record's fields, ``[]`` standing for the first element of a list."""
+    """Sorted paths of a JSON record's fields, ``[]`` standing for any element of a list."""
 
     def nested(key: Column) -> Column:
         at = F.concat(F.lit("$['"), key, F.lit("']"))
         inside = F.json_object_keys(_json_at(record, at))
-        listed = F.json_object_keys(_json_at(record, F.concat(at, F.lit("[0]"))))
+        # Only a list has a first element; a string may merely look like a list.
+        is_list = _json_at(record, F.concat(at, F.lit("[0]"))).isNotNull()
+        items = F.filter(F.from_json(F.when(is_list, _json_at(record, at)), "array<string>"), lambda x: x.isNotNull())
+        found = F.array_distinct(F.flatten(F.transform(items, lambda x: F.coalesce(F.json_object_keys(x), F.array(F.lit(""))))))
+        listed = F.when(F.exists(found, lambda k: k != ""), found)
         return F.coalesce(
             F.transform(inside, lambda k: F.concat(key, F.lit("."), k)),
             F.transform(listed, lambda k: F.concat(key, F.lit("[]."), k)),

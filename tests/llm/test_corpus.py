@@ -199,6 +199,15 @@ def _variants(parsed) -> list[str]:
     return found
 
 
+def test_turns_of_mixed_fields_are_reported(spark):
+    # Made-up turns.
+    usual, other = {"role": "user", "content": "a"}, {"from": "gpt", "value": "b"}
+    turns = [[usual, other], [usual, usual], [{"role": "user"}, usual], [usual, "b"]]
+    frame = spark.createDataFrame([(i, json.dumps({"messages": t})) for i, t in enumerate(turns)], "i int, record string")
+    rows = chat.canonical_turns(frame, "record").collect()
+    assert {r.i: r.layout for r in rows} == {0: None, 1: "messages", 2: "messages", 3: None}
+
+
 def test_every_licence_match_holds_its_keyword():
     for rule in signatures.signatures():
         matches = _variants(re._parser.parse(rule.pattern))
