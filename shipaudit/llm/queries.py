@@ -7,7 +7,20 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.llm import chat, decontaminate, licenses, packing, passages, privacy, quality, set_join, sharding, warc
+from shipaudit.llm import (
+    alignment,
+    chat,
+    decontaminate,
+    licenses,
+    lines,
+    packing,
+    passages,
+    privacy,
+    quality,
+    set_join,
+    sharding,
+    warc,
+)
 from shipaudit.llm.tokens import default_ranks
 from shipaudit.session import ensure_checkpoint_dir
 
@@ -149,3 +162,20 @@ def unrepeated_text(spark: SparkSession, root: str) -> DataFrame:
     """Take passages out of every document that an earlier one already holds."""
     left = passages.remove_repeats(_table(spark, root, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def uncommon_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Take lines that ten or more documents share out of all documents."""
+    docs = _table(spark, root, "documents")
+    counted = _scratch(spark, "lines")
+    lines.add_documents(docs, counted)
+    left = lines.drop_common_lines(docs, counted)
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Align two tokenizers over all documents, and rate each document's links by how usual they are."""
+    aligned = alignment.align_tokens(_table(spark, root, "documents"), default_ranks(), alignment.default_piece_model())
+    digest = F.when(F.col("n_groups") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    rated = alignment.rate_links(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
