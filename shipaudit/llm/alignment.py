@@ -14,7 +14,7 @@ import base64
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -42,45 +42,49 @@ def default_piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-class _Side(dict):
-    """Maps pieces of text to the token ids of one tokenizer, and to None where its tokens don't spell the piece."""
-
-    def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes]):
-        super().__init__()
-        self._encode, self._tokens = encode, tokens
-        self.lengths = np.array([len(token) for token in tokens])
-
-    def __missing__(self, piece: str) -> bytes | None:
-        ids = self._encode(piece)
-        spelled = b"".join(map(self._tokens.__getitem__, ids)) == piece.encode()
-        found = array("I", ids).tobytes() if spelled else None
-        if len(piece) < 64:
-            if len(self) > KEPT_PIECES:
-                self.clear()
-            self[piece] = found
+class _Tokenizers:
+    """The ids that both tokenizers give to a text, found piece by piece; pieces seen before are not encoded again."""
+
+    def __init__(self, ranks: str, piece_model: str):
+        with open(ranks, "rb") as lines:
+            table = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
+        encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+        self._a = encoding.encode_ordinary
+        self._b = sentencepiece.SentencePieceProcessor(model_file=piece_model)
+        names = [self._b.id_to_piece(i) for i in range(self._b.get_piece_size())]
+        self._b_tokens = [
+            bytes([int(name[3:5], 16)]) if self._b.is_byte(i) else name.replace("▁", " ").encode()
+            for i, name in enumerate(names)
+        ]
+        self._b_space = [self._b.piece_to_id("▁")]
+        #: Bytes of each token.
+        self.lengths = [np.array([*map(len, tokens)]) for tokens in (sorted(table, key=table.get), self._b_tokens)]
+        #: The ids of each piece by tokenizer, None where B's tokens don't spell it; byte-level tokens always do.
+        self._known: tuple[dict[str, bytes], dict[str, bytes | None]] = ({}, {})
+
+    def _learn(self, pieces: list[str]) -> None:
+        # The model puts a space before a text by itself, but not before an empty one.
+        for piece, ids in zip(pieces, self._b.encode([piece[1:] for piece in pieces], num_threads=1)):
+            ids = ids if piece != " " else self._b_space
+            spelled = b"".join(map(self._b_tokens.__getitem__, ids)) == piece.encode()
+            self._known[1][piece] = array("I", ids).tobytes() if spelled else None
+            self._known[0][piece] = array("I", self._a(piece)).tobytes()
+
+    def ids(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Four bytes for each id, by tokenizer and text; none for empty texts and those that tokens don't spell."""
+        if len(self._known[0]) > KEPT_PIECES:
+            self._known = ({}, {})
+        cut = [_pieces(text) if text else [] for text in texts]
+        self._learn([*{piece for pieces in cut for piece in pieces}.difference(self._known[0])])
+        found: tuple[list[bytes], list[bytes]] = ([], [])
+        for pieces in cut:
+            b = [*map(self._known[1].__getitem__, pieces)]
+            spelled = None not in b
+            found[0].append(b"".join(map(self._known[0].__getitem__, pieces)) if spelled else b"")
+            found[1].append(b"".join(b) if spelled else b"")
         return found
 
 
-def _byte_side(ranks: str) -> _Side:
-    with open(ranks, "rb") as lines:
-        table = {base64.b64decode(token): int(i) for token, i in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
-    return _Side(encoding.encode_ordinary, sorted(table, key=table.get))
-
-
-def _piece_side(model: str) -> _Side:
-    pieces = sentencepiece.SentencePieceProcessor(model_file=model)
-    size = pieces.get_piece_size()
-    names = [pieces.id_to_piece(i) for i in range(size)]
-    tokens = [
-        bytes([int(name[3:5], 16)]) if pieces.is_byte(i) else name.replace("▁", " ").encode()
-        for i, name in enumerate(names)
-    ]
-    space = [pieces.piece_to_id("▁")]
-    # The model puts a space before the text by itself, but not before an empty one.
-    return _Side(lambda piece: pieces.encode(piece[1:]) if piece != " " else space, tokens)
-
-
 def _pieces(text: str) -> list[str]:
     """``text`` with a space before it, cut where both tokenizers end a token."""
     text = " " + text
@@ -160,19 +164,13 @@ def align_tokens(
     kind = source.schema["id"].dataType.simpleString()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sides = _byte_side(ranks), _piece_side(piece_model)
-        writer = _Writer(max(len(side.lengths) for side in sides))
+        tokenizers = _Tokenizers(ranks, piece_model)
+        writer = _Writer(max(map(len, tokenizers.lengths)))
         for rows in batches:
             for begin, data, offsets in text_slices(rows["text"], TOGETHER):
-                n = len(offsets) - 1
-                held: tuple[list[bytes], list[bytes]] = ([], [])
-                for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
-                    pieces = _pieces(data[start:end].tobytes().decode()) if end > start else []
-                    found = [[*map(side.__getitem__, pieces)] for side in sides]
-                    spelled = not any(None in ids for ids in found)
-                    for ids, text in zip(found, held):
-                        text.append(b"".join(ids) if spelled else b"")
-                yield _aligned(rows["id"].slice(begin, n), held, [side.lengths for side in sides], writer)
+                spans = zip(offsets[:-1].tolist(), offsets[1:].tolist())
+                held = tokenizers.ids([data[start:end].tobytes().decode() for start, end in spans])
+                yield _aligned(rows["id"].slice(begin, len(offsets) - 1), held, tokenizers.lengths, writer)
 
     links = "links array<struct<a: int, b: int, times: long>>"
     schema = f"id {kind}, n_a long, n_b long, n_groups long, groups string, {links}"

@@ -18,11 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from shipaudit.llm.runs import groups
+from shipaudit.operators import bounded_broadcast
+from shipaudit.session import materialize
 
 #: Text bytes of one bucket.
 BUCKET_BYTES = 24 << 20
+#: Buckets up to which their offsets are sent to all executors.
+SENT_BUCKETS = 2_000_000
 
 
 def shard_of(key: Column, shards: int, seed: int = 0) -> Column:
@@ -54,8 +59,11 @@ def write_shards(
     rows = docs.select(
         shard_of(docs[id_column], shards, seed).alias("shard"), scatter.cast("int").alias("bucket"), record
     )
-    order = ["shard", "bucket", F.xxhash64(f"record.{id_column}", f"record.{text_column}")]
-    rows = rows.repartition(int(shards * buckets), "shard", "bucket").sortWithinPartitions(*order)
+    rows = rows.withColumn("number", (F.col("shard") * F.lit(buckets) + F.col("bucket")).cast("int"))
+    order = F.xxhash64(F.col("record")[id_column], F.col("record")[text_column])
+    # Each bucket is a partition of its own.
+    rows = rows.repartitionById(int(shards * buckets), F.col("number")).drop("number")
+    rows = rows.sortWithinPartitions("shard", "bucket", order)
 
     def shuffle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bucket in groups(batches, ["shard", "bucket"]):
@@ -64,13 +72,13 @@ def write_shards(
             mixed = bucket.take(pa.array(drawn)).append_column("place", pa.array(np.arange(len(drawn))))
             yield from mixed.to_batches(max_chunksize=2048)
 
-    kind = rows.schema["record"].dataType.simpleString()
-    mixed = rows.mapInArrow(shuffle, f"shard int, bucket int, record {kind}, place long")
+    mixed = rows.mapInArrow(shuffle, StructType([*rows.schema.fields, StructField("place", LongType())]))
     mixed.write.mode("errorifexists").partitionBy("shard").parquet(path)
     written = docs.sparkSession.read.schema(mixed.schema).parquet(path)
     before = Window.partitionBy("shard").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n"))
+    sizes = materialize(written.groupBy("shard", "bucket").agg(F.count(F.lit(1)).alias("n")))
     shifts = sizes.select("shard", "bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shift"))
-    return written.join(shifts, ["shard", "bucket"]).select(
+    # A row for each bucket of text, some 40 bytes in memory, spares all texts another shuffle.
+    return written.join(bounded_broadcast(shifts, SENT_BUCKETS), ["shard", "bucket"]).select(
         "record", "shard", (F.col("place") + F.col("shift")).alias("slot")
     )
