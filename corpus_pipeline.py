@@ -60,8 +60,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of each document in sequences: one row per piece of a document."""
-    return packing.pack(packing.token_pieces(docs, default_ranks()).drop("ids"))
+    """The training data: token ids of all documents in pieces, each with its place in a sequence."""
+    return packing.pack(packing.token_pieces(docs, default_ranks()))
 
 
 STAGES = [
