@@ -10,6 +10,9 @@ later on repeats one stage only.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,21 @@ from shipaudit.operators import bounded_broadcast
 from shipaudit.session import materialize
 
 
+#: Bytes that are handed to Python together.  These batches lie outside the executors' heap, several at a time.
+BATCH_BYTES = 4 << 20
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` with batches that fit beside a full heap, whatever the session's setting."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, sf_dir)
+
+    return run_stage
+
+
 def _without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``key`` is in the one column of ``gone``."""
     name = "_gone"
@@ -26,12 +44,14 @@ def _without(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
     return docs.join(gone, key == gone[name], "left_anti")
 
 
+@_in_small_batches
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are too short or repeat themselves; null texts are too short."""
     rows = docs.select(F.struct(*docs.columns).alias("record"), "text")
     return quality.repetition_rules(rows, id_column="record").where("kept").select("record.*")
 
 
+@_in_small_batches
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of near duplicates, keep the document with the least id.
 
@@ -41,6 +61,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return _without(docs, docs["doc_id"], classes.where("doc_id <> class_id").select("doc_id"))
 
 
+@_in_small_batches
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that quote a benchmark item; equal texts are judged alike, ids don't matter."""
     text = F.xxhash64(docs["text"])
@@ -59,6 +80,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     return masked.select(*[changed.get(c, F.col(f"record.{c}")).alias(c) for c in docs.columns])
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training data: token ids of all documents in pieces, each with its place in a sequence."""
     return packing.pack(packing.token_pieces(docs, default_ranks()))
