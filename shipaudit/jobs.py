@@ -14,15 +14,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.operators import with_position
+from shipaudit.operators import bounded_broadcast, with_position
 from shipaudit.plans.charges import line_issues, upsert_shipments
 from shipaudit.plans.enrich import enrich_express, enrich_freight, enrich_postal, freight_row_audit
 from shipaudit.plans.express import drop_blank_first_column, order_totals
 from shipaudit.plans.manifest import merge_master, normalize
 from shipaudit.plans.reconcile import reconcile
 from shipaudit.plans.rerate import quarantine_orders, rerate
-from shipaudit.schemas import FEEDS, conform, positional_invoice, report_headers, typed_feed
-from shipaudit.sources import LATIN1, UTF8, read_feed, write_report, write_run
+from shipaudit.schemas import FEEDS, column_name, conform_files, positional_invoice, report_headers, typed_feed
+from shipaudit.session import materialize
+from shipaudit.sources import LATIN1, UTF8, MissingColumnsError, read_feed, write_report, write_run
+from shipaudit.sources.cells import ORIGIN, feed_cells, headings
 from shipaudit.sources.sinks import run_stamp
 from shipaudit.sources.versioned import VERSION, current_version, publish, read_current, read_if_exists
 
@@ -47,13 +49,25 @@ def with_file_position(df: DataFrame, position: str | None) -> DataFrame:
 
 
 def read_carrier_invoice(spark: SparkSession, path: str) -> DataFrame:
-    """Charge lines from a carrier invoice folder, by header names or, failing that, by position."""
-    raw = read_feed(spark, path)
-    conformed = conform(raw)
-    required = FEEDS["charge_lines"][0]
-    if any(c not in conformed.columns for c in required):
-        conformed = positional_invoice(raw)
-    return with_file_position(typed_feed(conformed, "charge_lines"), "line_id")
+    """Charge lines of all carrier invoice files in a folder.
+
+    A file whose headings name the columns that the reconciliation needs is read
+    by heading, any other by position.  A file that is too narrow for that stops
+    the job, since its charges would be missing.
+    """
+    cells = feed_cells(spark, path)
+    required, types = FEEDS["charge_lines"]
+    known = F.size(F.array_except(F.array(*map(F.lit, required)), "headings")) == 0
+    files = materialize(headings(cells, column_name).select("source_file", known.alias("known")))
+    some = lambda flag: cells.join(bounded_broadcast(files.where(flag).select("source_file")), "source_file", "left_semi")
+    lines, narrow = positional_invoice(some("NOT known"))
+    if refused := [f"{r.source_file} ({r.columns} columns)" for r in narrow.limit(20).collect()]:
+        raise MissingColumnsError(f"neither headings nor positions of a carrier invoice: {', '.join(refused)}")
+    if not files.where("known").isEmpty():
+        lines = conform_files(some("known"), types)[0].unionByName(lines, allowMissingColumns=True)
+    numbered = with_position(lines, ORIGIN, "_line")
+    line = F.coalesce("line_id", "_line") if "line_id" in lines.columns else F.col("_line")
+    return numbered.withColumn("line_id", line).drop("_line", *ORIGIN)
 
 
 def reconcile_files(

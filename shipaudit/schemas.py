@@ -8,9 +8,10 @@ checked and only its measures are cast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipaudit.sources.cells import ORIGIN, by_heading, by_position
 from shipaudit.sources.csv import cast_columns, require_columns
 
 # Export header names and the column names the jobs use for them.
@@ -123,7 +124,8 @@ FEE_HEADERS = {
 }
 
 # Words that exports write for a missing value.
-MISSING_WORDS = ["", "#N/A", "N/A", "n/a", "NA", "<NA>", "NULL", "null", "NaN", "nan", "None"]
+MISSING_WORDS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                 "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
 MONEY = "decimal(18,2)"
 
@@ -181,20 +183,45 @@ def report_headers(columns: list[str]) -> dict[str, str]:
     return {c: headers[c] for c in columns if c in headers}
 
 
-def select_positions(df: DataFrame, positions: list[int], data_columns: list[str] | None = None) -> DataFrame:
-    """Keep columns by zero-based position among ``data_columns`` (default: all)."""
-    cols = data_columns or df.columns
-    return df.select(*[cols[i] for i in positions])
+def column_name(heading: Column) -> Column:
+    """The job column that an export heading stands for; headings unknown here in lower case with underscores."""
+    known = F.create_map(*[F.lit(x) for pair in HEADER_MAP.items() for x in pair])
+    plain = F.trim(F.regexp_replace(F.lower(heading), "[^\\p{L}\\p{N}]+", " "))
+    return F.coalesce(known[heading], F.replace(plain, F.lit(" "), F.lit("_")))
 
 
-def positional_invoice(df: DataFrame, keep: list[str] = ("source_file", "source_row")) -> DataFrame:
-    """The 26 reconciliation columns of a carrier invoice sheet, taken by position and named.
+def _present(column: str) -> Column:
+    return F.when(~F.col(column).isin(MISSING_WORDS), F.col(column))
 
-    Carrier invoice sheets carry 82 or more columns whose header text varies
-    between carriers and exports; their positions do not.
+
+def conform_files(cells: DataFrame, types: dict[str, str]) -> tuple[DataFrame, DataFrame]:
+    """One typed table from files that differ in column order, headings, and number and date formats.
+
+    Columns are matched by heading in each file; those without a type in
+    ``types`` stay text, where words for a missing value become null.  Returns
+    the rows, and a report of values that cannot be read as their column's
+    type: ``source_file``, ``source_row``, ``column`` and ``value``.
+    """
+    text = by_heading(cells, column_name)
+    measures = {c: kind for c, kind in types.items() if c in text.columns}
+    text = text.withColumns({c: _present(c) for c in text.columns if c not in measures and c not in ORIGIN})
+    typed = cast_columns(text.withColumn("_raw", F.struct(*[_present(c).alias(c) for c in measures])), measures)
+    failed = [
+        F.when(F.col(c).isNull() & F.col("_raw")[c].isNotNull(), F.struct(F.lit(c).alias("column"), F.col("_raw")[c].alias("value")))
+        for c in measures
+    ]
+    unreadable = typed.select(*ORIGIN, F.inline(F.filter(F.array(*failed), lambda x: x.isNotNull())))
+    return typed.drop("_raw"), unreadable
+
+
+def positional_invoice(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The 26 reconciliation columns of carrier invoices, taken by position in each file, whatever its headings.
+
+    Words for a missing value, NaN among them, become null in all columns.
+    Returns the typed rows, and the files with too few columns, of which nothing
+    is loaded.
     """
-    data = [c for c in df.columns if c not in keep]
-    if len(data) <= max(CARRIER_INVOICE_POSITIONS):
-        raise ValueError(f"a carrier invoice sheet needs at least {max(CARRIER_INVOICE_POSITIONS) + 1} columns")
-    picked = [F.col(data[i]).alias(n) for i, n in zip(CARRIER_INVOICE_POSITIONS, CARRIER_INVOICE_NAMES)]
-    return df.select(*[c for c in keep if c in df.columns], *picked)
+    places = dict(zip(CARRIER_INVOICE_NAMES, CARRIER_INVOICE_POSITIONS))
+    text, narrow = by_position(cells, places, max(CARRIER_INVOICE_POSITIONS) + 1)
+    text = text.withColumns({c: _present(c) for c in places})
+    return cast_columns(text, {c: kind for c, kind in FEEDS["charge_lines"][1].items() if c in places}), narrow

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 # Marker that never occurs in feed text, so that only empty *unquoted*
@@ -30,6 +30,22 @@ class MissingColumnsError(ValueError):
     """A feed lacks columns a job requires."""
 
 
+def csv_reader(spark: SparkSession, encoding: str = UTF8, multi_line: bool = False) -> DataFrameReader:
+    """A reader of delivered CSV: all text, nothing trimmed, inner quotes doubled."""
+    return (
+        spark.read.option("inferSchema", False)
+        .option("encoding", encoding)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", _NULL_MARKER)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("multiLine", multi_line)
+        .option("mode", "PERMISSIVE")
+    )
+
+
 def read_csv_text(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -44,19 +60,7 @@ def read_csv_text(
     ``multi_line`` allows line breaks inside quoted fields but makes each
     file a single split, so leave it off for feeds without them.
     """
-    reader = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("nullValue", _NULL_MARKER)
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
-        .option("mode", "PERMISSIVE")
-    )
+    reader = csv_reader(spark, encoding, multi_line).option("header", True)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if recursive:

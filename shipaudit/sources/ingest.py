@@ -4,10 +4,10 @@ Invoice files land in a folder, one headed CSV per invoice.  A load run
 
 1. lists the files and skips those the ledger already records; a file that is
    delivered again under its name, say corrected, replaces the first one,
-2. reads each new file's header and rejects, whole, any file that lacks a
-   required column (the ledger records why),
-3. reads the accepted files as text, grouped by identical header, casts the
-   measures (identifiers stay text, so leading zeros survive) and
+2. reads the new files' cells and rejects, whole, any file whose headings lack
+   a required column (the ledger records why),
+3. combines the accepted files by heading, casts the measures (identifiers stay
+   text, so leading zeros survive) and
 4. writes each file's rows into its own partition of the table with dynamic
    partition overwrite, then appends the files to the ledger.
 
@@ -19,15 +19,17 @@ through the driver.
 
 from __future__ import annotations
 
-import csv
-import io
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.sources.csv import UTF8, cast_columns, read_csv_text
+from shipaudit.operators import bounded_broadcast
+from shipaudit.session import materialize
+from shipaudit.sources.cells import ORIGIN, by_heading, csv_cells, headings
+from shipaudit.sources.csv import cast_columns
+from shipaudit.sources.versioned import read_if_exists
 
 # Columns a charge-line file must have to be loaded.
 CHARGE_REQUIRED = ["line_id", "tracking_number", "shipment_reference_number_1", "entered_weight", "net_amount"]
@@ -45,7 +47,6 @@ CHARGE_TYPES = {
 
 LEDGER_SCHEMA = "path string, status string, detail string, modified timestamp, loaded_at timestamp"
 _PARTITION = "source_file_id"
-_BOM = "\ufeff"
 
 
 @dataclass
@@ -54,18 +55,9 @@ class LoadResult:
     rejected: dict[str, list[str]]
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except Exception:
-        return False
-
-
 def read_ledger(spark: SparkSession, ledger: str) -> DataFrame:
-    if _path_exists(spark, ledger):
-        return spark.read.parquet(ledger)
-    return spark.createDataFrame([], LEDGER_SCHEMA)
+    entries = read_if_exists(spark, ledger)
+    return spark.createDataFrame([], LEDGER_SCHEMA) if entries is None else entries
 
 
 def list_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> DataFrame:
@@ -79,27 +71,6 @@ def list_files(spark: SparkSession, landing: str, glob: str = "*.csv") -> DataFr
     )
 
 
-def file_headers(spark: SparkSession, paths: list[str], encoding: str = UTF8) -> dict[str, list[str]]:
-    """Column names of each file, from its first line (one short line per file); none for an empty file."""
-    lines = spark.read.option("encoding", encoding).text(paths).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("seq"),
-    )
-    firsts = (
-        lines.where(F.col("block") == 0)
-        .groupBy("path")
-        .agg(F.min_by("value", "seq").alias("header"))
-        .collect()
-    )
-    out: dict[str, list[str]] = {path: [] for path in paths}
-    for row in firsts:  # the metadata column escapes spaces and other characters of file names
-        text = (row["header"] or "").lstrip(_BOM)
-        out[unquote(row["path"])] = next(csv.reader(io.StringIO(text)), [])
-    return out
-
-
 def load_charge_files(
     spark: SparkSession,
     landing: str,
@@ -114,21 +85,20 @@ def load_charge_files(
     new = {r["path"]: r["modified"] for r in unseen.collect()}
     if not new:
         return LoadResult([], {})
-    headers = file_headers(spark, list(new))
-    rejected = {p: [c for c in required if c not in h] for p, h in headers.items()}
-    rejected = {p: m for p, m in rejected.items() if m}
-    accepted = [p for p in new if p in headers and p not in rejected]
-    by_header: dict[tuple[str, ...], list[str]] = {}
-    for p in accepted:
-        by_header.setdefault(tuple(headers[p]), []).append(p)
-    loaded = None
-    for paths in by_header.values():
-        part = read_csv_text(spark, paths).withColumn("_path", F.col("_metadata.file_path"))
-        loaded = part if loaded is None else loaded.unionByName(part, allowMissingColumns=True)
-    if loaded is not None:
-        typed = cast_columns(loaded, types).withColumn(_PARTITION, F.sha1("_path")).drop("_path")
+    cells = csv_cells(spark, list(new), glob=None)
+    lacking = F.array_except(F.array(*map(F.lit, required)), "headings").alias("lacking")
+    files = materialize(headings(cells).select("source_file", lacking))
+    # A file without any heading has no row here and lacks all columns.
+    found = {unquote(r["source_file"]): r["lacking"] for r in files.collect()}
+    rejected = {path: found.get(path, required) for path in new if found.get(path, required)}
+    accepted = [path for path in new if path not in rejected]
+    if accepted:
+        complete = bounded_broadcast(files.where(F.size("lacking") == 0))
+        rows = cast_columns(by_heading(cells.join(complete, "source_file", "left_semi")), types)
         (
-            typed.write.option("partitionOverwriteMode", "dynamic")
+            rows.withColumn(_PARTITION, F.sha1("source_file"))
+            .drop(*ORIGIN)
+            .write.option("partitionOverwriteMode", "dynamic")
             .partitionBy(_PARTITION)
             .mode("overwrite")
             .parquet(table)

@@ -22,9 +22,6 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from shipaudit.session import materialize
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
@@ -163,38 +160,3 @@ def workbook_cells(spark: SparkSession, path: str, glob: str = "*.xlsx", recursi
         .select("path", "content")
     )
     return files.mapInPandas(_decode, CELL_SCHEMA)
-
-
-def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx", recursive: bool = True) -> DataFrame:
-    """Sheet 0 of every workbook under ``path`` as one table of text columns.
-
-    The first row of each sheet names its columns; columns are combined by
-    name in order of first appearance, missing ones are null.  A column without
-    a name is called ``_c`` and its position, and a repeated name gets the number
-    of its repeat.  ``source_file``
-    and ``source_row`` (the sheet row number) give each row's origin.
-    """
-    cells = materialize(workbook_cells(spark, path, glob, recursive))
-    seen = lambda name, i: F.size(F.filter(F.slice("cells", 1, i), lambda other: other == name))
-    unique = F.transform(
-        "cells",
-        lambda name, i: F.when(name.isNull() | (name == ""), F.concat(F.lit("_c"), i))
-        .when(seen(name, i) > 0, F.concat(name, F.lit("_"), seen(name, i) + 1))
-        .otherwise(name),
-    )
-    firsts = cells.groupBy("source_file").agg(F.min("source_row").alias("_header_row"))
-    headers = cells.join(firsts, "source_file").where(F.col("source_row") == F.col("_header_row")).select(
-        "source_file", unique.alias("_header"), "_header_row"
-    )
-    named = headers.select(
-        "source_file", F.posexplode("_header").alias("_pos", "_name")
-    ).where(F.col("_name").isNotNull() & (F.col("_name") != ""))
-    # One entry per distinct column name: the header vocabulary, not the data.
-    order = named.groupBy("_name").agg(F.min(F.struct("source_file", "_pos")).alias("_first")).collect()
-    names = [r["_name"] for r in sorted(order, key=lambda r: (r["_first"]["source_file"], r["_first"]["_pos"]))]
-    data = cells.join(headers, "source_file").where(F.col("source_row") > F.col("_header_row"))
-    columns = []
-    for name in names:
-        pos = F.array_position(F.col("_header"), F.lit(name))
-        columns.append(F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int"))).alias(name))
-    return data.select("source_file", "source_row", *columns)

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
 from shipaudit import jobs
 from shipaudit.jobs import normalize_manifest_files
-from shipaudit.schemas import typed_feed
-from shipaudit.sources import read_feed, read_report, read_workbooks, write_report
+from shipaudit.schemas import conform_files, typed_feed
+from shipaudit.sources import MissingColumnsError, read_feed, read_report, read_workbooks, write_report
+from shipaudit.sources.cells import csv_cells
 from shipaudit.sources.ingest import load_charge_files, read_charge_table, read_ledger, rejected_files
 from shipaudit.sources.versioned import read_current
 from tests.xlsx import workbook
@@ -124,3 +127,52 @@ def test_express_invoice_and_order_totals_from_files(spark, scratch):
     jobs.order_totals_files(spark, f"{scratch}/express", f"{scratch}/shipments.xlsx", f"{scratch}/totals")
     rows = read_report(spark, f"{scratch}/totals").collect()
     assert [(r.combined_total, r.recorded_total) for r in rows] == [("3.50", "3.50"), (None, None)]
+
+
+def test_line_breaks_stay_inside_their_cell(spark, scratch):
+    _write(scratch, "a.csv", '﻿"Note, long",Amount\n"line one\nline two",5\n"""x"" , y",\n')
+    _write(scratch, "b.csv", "Amount,Fee,Fee,Fee_2,,\n7,1,2,3,4,\n")
+    rows = {(os.path.basename(r.source_file), r.source_row): r.asDict() for r in read_feed(spark, scratch).collect()}
+    assert [rows["a.csv", k]["Note, long"] for k in (2, 3)] == ["line one\nline two", '"x" , y']
+    assert [rows["a.csv", k]["Amount"] for k in (2, 3)] == ["5", None]
+    last = rows["b.csv", 2]
+    assert [last[c] for c in ("Amount", "Fee", "Fee_3", "Fee_2", "Note, long")] == ["7", "1", "2", "3", None]
+
+
+def test_rows_keep_their_numbers_when_files_are_split(spark, scratch):
+    _write(scratch, "long.csv", "n\n" + "".join(f"{i}\n" for i in range(2, 30_000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        rows = read_feed(spark, scratch)
+        assert rows.where("n <> source_row").count() == 0 and rows.count() == 29_998
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def _wide(headings: str, tracking: str, amount: str) -> str:
+    """Made-up invoice text of 82 columns, with an address of two lines."""
+    cells = ["x"] * 82
+    cells[15], cells[20], cells[26], cells[52], cells[68] = "O1", tracking, "NaN", amount, '"Dock 1\nHall 2"'
+    return ",".join(f"{headings} {i // 2}" for i in range(82)) + "\n" + ",".join(cells) + "\n"
+
+
+def test_invoices_with_different_headings_keep_all_charges(spark, scratch):
+    _write(scratch, "1.csv", _wide("Column", "T1", '"$1,001.50"'))
+    _write(scratch, "2.csv", _wide("Spalte", "T2", "2.00"))
+    _write(scratch, "3.csv", "Net Amount,Tracking Number,Shipment Reference Number 1,Entered Weight,Site\n3.00,T3,O3,1.5,S\n")
+    rows = {r.tracking_number: r for r in jobs.read_carrier_invoice(spark, scratch).collect()}
+    assert {t: str(r.net_amount) for t, r in rows.items()} == {"T1": "1001.50", "T2": "2.00", "T3": "3.00"}
+    assert (rows["T1"].entered_weight, rows["T1"].sender_address_line_1, rows["T3"].site) == (None, "Dock 1\nHall 2", "S")
+    assert len({r.line_id for r in rows.values()}) == 3
+    _write(scratch, "4.csv", "a,b\n1,2\n")
+    with pytest.raises(MissingColumnsError, match="4.csv"):
+        jobs.read_carrier_invoice(spark, scratch)
+
+
+def test_unreadable_values_are_reported(spark, scratch):
+    _write(scratch, "a.csv", "Net Amount,Invoice Date,Zone\n1.5x,01/31/2024,007\nN/A,2024-02-30,None\n")
+    rows, unreadable = conform_files(csv_cells(spark, scratch), {"net_amount": "decimal(18,2)", "invoice_date": "date"})
+    assert [(str(r.invoice_date), r.net_amount, r.zone) for r in rows.orderBy("source_row").collect()] == [
+        ("2024-01-31", None, "007"), ("None", None, None)]
+    assert {(r.source_row, r.column, r.value) for r in unreadable.collect()} == {
+        (2, "net_amount", "1.5x"), (3, "invoice_date", "2024-02-30")}
