@@ -123,26 +123,28 @@ def normalize_manifest_files(spark: SparkSession, packed_path: str, out: str, ma
         packed = packed.withColumn("manifest_row", F.col("manifest_row") + (last or 0))
     normalized = normalize(packed)
     write_report(normalized, out, order_by=["manifest_row"])
-    return merge_into_master(spark, normalized, master_root)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(packed_path)
+    identity = F.sort_array(F.collect_list(F.concat_ws(" ", "path", "modificationTime", "length")))
+    name = files.agg(F.sha2(F.array_join(identity, "\n"), 256)).first()[0]
+    return merge_into_master(spark, normalized, master_root, name)
 
 
-def merge_into_master(spark: SparkSession, normalized: DataFrame, master_root: str) -> int:
+def merge_into_master(spark: SparkSession, normalized: DataFrame, master_root: str, export: str) -> int:
     """Publish the master with an export merged in, and return its version.
 
-    An export that was merged before, by its content, changes no row.
+    ``export`` identifies the delivery; one that was merged before changes no
+    row.  The record of a merge is written before the master it belongs to and
+    counts only once that version exists, so a run that dies in between is
+    simply repeated.
     """
-    content = F.xxhash64(*[c for c in normalized.columns if c != "manifest_row"]).cast("decimal(38,0)")
-    name = str(tuple(normalized.agg(F.count(F.lit(1)), F.sum(content)).first()))
-    merged = f"{master_root.rstrip('/')}/_merged_exports"  # readers of the master skip names with an underscore
-    version = (current_version(spark, master_root) or 0) + 1
-    master = read_current(spark, master_root)
-    known = read_if_exists(spark, merged)
-    if master is not None and known is not None and known.where(F.col("export") == name).count():
-        publish(master, master_root, version)
-        return version
-    publish(merge_master(master, normalized), master_root, version)
-    spark.createDataFrame([(name,)], "export string").write.mode("append").parquet(merged)
-    return version
+    records = f"{master_root.rstrip('/')}/_merged_exports"  # readers of the master skip names with an underscore
+    current = current_version(spark, master_root) or 0
+    known = read_if_exists(spark, records)
+    if known is not None and not known.where((F.col("export") == export) & (F.col(VERSION) <= current)).isEmpty():
+        return current
+    publish(spark.createDataFrame([(export,)], "export string"), records, current + 1)
+    publish(merge_master(read_current(spark, master_root), normalized), master_root, current + 1)
+    return current + 1
 
 
 def read_master_table(spark: SparkSession, master_root: str) -> DataFrame:

@@ -10,7 +10,7 @@ before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipaudit.functions import MONEY, decimal_sum, strip
@@ -469,3 +469,32 @@ def feed_profile(spark: SparkSession, root: str) -> DataFrame:
         p = profile(read_table(spark, root, name), name)
         out = p if out is None else out.unionByName(p)
     return out
+
+
+def surcharge_rates(charges: DataFrame) -> DataFrame:
+    """Surcharges per package for each zone, service and invoice month, and the change since the month before.
+
+    A package belongs to the zone, service and month of its first shipping line;
+    its surcharges count there whatever their own zone or date.  The change is
+    taken from the latest earlier month that has packages.
+    """
+    lines = charges.where(F.col("tracking_number").isNotNull() & F.col("charge_category").isin("SHP", "ACC"))
+    shipping, surcharge = F.col("charge_category") == "SHP", F.col("charge_category") == "ACC"
+    origin = F.struct("zone", F.col("charge_description").alias("service"), invoice_month().alias("invoice_month"))
+    packages = lines.groupBy("tracking_number").agg(
+        F.min_by(F.when(shipping, origin), F.when(shipping, F.col("line_id"))).alias("origin"),
+        F.sum(F.when(surcharge, F.col("net_amount"))).alias("amount"),
+    )
+    rates = packages.where("origin IS NOT NULL").groupBy("origin.zone", "origin.service", "origin.invoice_month").agg(
+        F.count(F.lit(1)).alias("package_count"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("surcharge_total"),
+    )
+    rate = F.round(F.col("surcharge_total") / F.col("package_count"), 4).cast("decimal(18,4)")
+    earlier = Window.partitionBy("zone", "service").orderBy("invoice_month")  # a row for each month
+    return rates.withColumn("surcharge_per_package", rate).withColumn(
+        "rate_change", (F.col("surcharge_per_package") - F.lag("surcharge_per_package").over(earlier)).cast("decimal(18,4)")
+    )
+
+
+def surcharge_rate_by_zone(spark: SparkSession, root: str) -> DataFrame:
+    return surcharge_rates(_charges(spark, root))

@@ -147,23 +147,26 @@ def voided_but_billed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_master(master: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Upsert normalised rows into the manifest master keyed by ``market_order_id``.
+    """Upsert a normalised export into the manifest master keyed by ``market_order_id``.
 
-    A row replaces the stored row of its order when its ``manifest_row`` is
-    higher; rows without an order id are each kept as their own entry.
-    Merging the same rows again changes nothing.  One ``groupBy`` with
-    ``max_by`` picks the winner per order, combined map-side.
+    The export's row of an order replaces the stored one, and within an export
+    the highest ``manifest_row`` counts; exports may number their rows alike.
+    Rows without an order id are each kept as their own entry.  Merging the same
+    export again changes nothing.  One ``groupBy`` with ``max_by`` picks the
+    winner per order, combined map-side.
     """
-    rows = updates if master is None else master.unionByName(updates)
-    rows = rows.dropDuplicates(["manifest_row"]) if master is not None else rows
-    cols = rows.columns
+    newer = "_newer"
+    rows = updates.withColumn(newer, F.lit(True))
+    if master is not None:
+        rows = rows.unionByName(master.withColumn(newer, F.lit(False)))
     keyed = (
         rows.where(F.col("market_order_id").isNotNull())
         .groupBy("market_order_id")
-        .agg(F.max_by(F.struct(*cols), "manifest_row").alias("_row"))
-        .select(*[F.col("_row")[c].alias(c) for c in cols])
+        .agg(F.max_by(F.struct(*updates.columns), F.struct(newer, "manifest_row")).alias("_row"))
+        .select(*[F.col("_row")[c].alias(c) for c in updates.columns])
     )
-    return keyed.unionByName(rows.where(F.col("market_order_id").isNull()))
+    unkeyed = rows.where(F.col("market_order_id").isNull()).select(*updates.columns)
+    return keyed.unionByName(unkeyed if master is None else unkeyed.distinct())
 
 
 def manifest_master_merge(spark: SparkSession, root: str) -> DataFrame:

@@ -135,13 +135,14 @@ def kept_lines(charges: DataFrame) -> DataFrame:
     return kept.join(totals, "tracking_number")
 
 
-def suffix_references(kept: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+def suffix_references(kept: DataFrame, max_group_rows: int = MAX_GROUP_ROWS, text: str = "ref") -> DataFrame:
     """Add ``line_pos``, ``ref_lines`` and ``final_ref`` to kept lines.
 
     ``line_pos`` is the line's position in (ref, tracking_number, line_id)
     order.  A splittable reference on n lines gives its lines
     ``ref-n`` ... ``ref-1`` in that order; any other reference is its own
-    final reference.  The per-reference count and first position come from a
+    final reference.  Where ``ref`` is a struct, say of a run and a reference,
+    ``text`` names its text.  The per-reference count and first position come from a
     map-side-combined aggregation, and are joined back with hot references
     (more than ``max_group_rows`` lines) spread over several tasks, so a hot
     reference never sits in one task.
@@ -160,9 +161,9 @@ def suffix_references(kept: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) ->
         .withColumn(
             "final_ref",
             F.when(
-                splittable_reference("ref", "ref_lines"),
-                F.concat(F.col("ref"), F.lit("-"), countdown.cast("string")),
-            ).otherwise(F.col("ref")),
+                splittable_reference(text, "ref_lines"),
+                F.concat(F.col(text), F.lit("-"), countdown.cast("string")),
+            ).otherwise(F.col(text)),
         )
         .drop("_ref_first_pos")
     )
@@ -230,6 +231,13 @@ def order_rows(
     """
     suffixed = suffix_references(kept_lines(charges), max_group_rows)
     ships = repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER))
+    return match_orders(suffixed, ships, count_package_once, max_group_rows)
+
+
+def match_orders(
+    suffixed: DataFrame, ships: DataFrame, count_package_once: bool = False, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """The rows of :func:`order_rows`, from lines and shipments that have their ``final_ref``, of any type."""
     groups = ships.groupBy("final_ref", F.struct(*SHIPMENT_ORDER).alias("ship_key")).agg(
         F.count(F.lit(1)).alias("_copies")
     )

@@ -12,7 +12,7 @@ from shipaudit.schemas import conform_files, typed_feed
 from shipaudit.sources import MissingColumnsError, read_feed, read_report, read_workbooks, write_report
 from shipaudit.sources.cells import csv_cells
 from shipaudit.sources.ingest import load_charge_files, read_charge_table, read_ledger, rejected_files
-from shipaudit.sources.versioned import read_current
+from shipaudit.sources.versioned import publish, read_current
 from tests.xlsx import workbook
 
 def _write(folder: str, name: str, text: str) -> None:
@@ -60,6 +60,23 @@ def test_exports_without_row_numbers_keep_all_orders(spark, scratch):
     assert costs() == {"M1": "5.00", "M2": "8.00", "M3": "7.00"}
 
 
+def test_exports_that_number_their_rows_alike_keep_all_orders(spark, scratch):
+    columns = "manifest_row long, market_order_id string, markup_cost string"
+    export = lambda *rows: spark.createDataFrame([*rows], columns)
+    merge = lambda rows, name: jobs.merge_into_master(spark, rows, f"{scratch}/master", name)
+    costs = lambda: sorted((r.market_order_id or "", r.markup_cost) for r in read_current(spark, f"{scratch}/master").collect())
+    first = export((1, "M1", "5"), (2, "M2", "6"), (3, None, "1"), (4, None, "1"))
+    assert merge(first, "a") == 1
+    assert merge(export((1, "M3", "7"), (2, "M1", "8")), "b") == 2
+    assert costs() == [("", "1"), ("", "1"), ("M1", "8"), ("M2", "6"), ("M3", "7")]
+    assert merge(first, "a") == 2  # delivered again
+    assert merge(export((1, "M1", "5")), "c") == 3  # changed back
+    assert costs() == [("", "1"), ("", "1"), ("M1", "5"), ("M2", "6"), ("M3", "7")]
+    # A record without its master, as a run leaves it that dies between the two writes.
+    publish(spark.createDataFrame([("d",)], "export string"), f"{scratch}/master/_merged_exports", 4)
+    assert merge(export((1, "M4", "9")), "d") == 4 and ("M4", "9") in costs()
+
+
 def test_files_with_spaces_load_and_blank_ones_are_rejected(spark, scratch):
     header = "line_id,tracking_number,shipment_reference_number_1,entered_weight,net_amount"
     _write(f"{scratch}/in", "week 1 é.csv", f"{header}\n1,T,R,2,3.50\n")

@@ -7,6 +7,7 @@ import pytest
 
 from shipaudit.plans import (
     charges,
+    claims,
     enrich,
     express,
     manifest,
@@ -19,6 +20,8 @@ from shipaudit.plans import (
 from tests.compare import assert_same_rows, duckdb_frame
 
 JOBS = {
+    "refund_claims": claims.refund_claims,
+    "surcharge_rate_by_zone": charges.surcharge_rate_by_zone,
     "reconcile_invoice": reconcile.reconcile_invoice,
     "reconcile_invoice_package_once": reconcile.reconcile_invoice_package_once,
     "package_totals": reconcile_reports.package_totals_report,
