@@ -140,10 +140,10 @@ def merge_into_master(spark: SparkSession, normalized: DataFrame, master_root: s
     records = f"{master_root.rstrip('/')}/_merged_exports"  # readers of the master skip names with an underscore
     current = current_version(spark, master_root) or 0
     known = read_if_exists(spark, records)
-    if known is not None and not known.where((F.col("export") == export) & (F.col(VERSION) <= current)).isEmpty():
-        return current
+    merged = known is not None and not known.where((F.col("export") == export) & (F.col(VERSION) <= current)).isEmpty()
+    master = read_current(spark, master_root)
     publish(spark.createDataFrame([(export,)], "export string"), records, current + 1)
-    publish(merge_master(read_current(spark, master_root), normalized), master_root, current + 1)
+    publish(master if merged else merge_master(master, normalized), master_root, current + 1)
     return current + 1
 
 

@@ -69,12 +69,12 @@ def test_exports_that_number_their_rows_alike_keep_all_orders(spark, scratch):
     assert merge(first, "a") == 1
     assert merge(export((1, "M3", "7"), (2, "M1", "8")), "b") == 2
     assert costs() == [("", "1"), ("", "1"), ("M1", "8"), ("M2", "6"), ("M3", "7")]
-    assert merge(first, "a") == 2  # delivered again
-    assert merge(export((1, "M1", "5")), "c") == 3  # changed back
+    assert merge(first, "a") == 3  # delivered again
+    assert merge(export((1, "M1", "5")), "c") == 4  # changed back
     assert costs() == [("", "1"), ("", "1"), ("M1", "5"), ("M2", "6"), ("M3", "7")]
     # A record without its master, as a run leaves it that dies between the two writes.
-    publish(spark.createDataFrame([("d",)], "export string"), f"{scratch}/master/_merged_exports", 4)
-    assert merge(export((1, "M4", "9")), "d") == 4 and ("M4", "9") in costs()
+    publish(spark.createDataFrame([("d",)], "export string"), f"{scratch}/master/_merged_exports", 5)
+    assert merge(export((1, "M4", "9")), "d") == 5 and ("M4", "9") in costs()
 
 
 def test_files_with_spaces_load_and_blank_ones_are_rejected(spark, scratch):
