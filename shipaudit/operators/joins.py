@@ -47,8 +47,8 @@ def enrich(
     missing key, as spreadsheet-style merges do (the key is wrapped in a
     one-field struct, whose missing field compares equal); without it,
     missing keys match nothing (SQL semantics).  Keys with more than
-    ``max_group_rows`` left rows, the missing key included, are spread over
-    several tasks.
+    ``max_group_rows`` rows on either side, the missing key included, are
+    spread over several tasks.
     """
     from shipaudit.operators.skew import MAX_GROUP_ROWS, SALT, hot_keys, salted_join
 
@@ -56,6 +56,9 @@ def enrich(
     wrap = (lambda c: F.struct(F.col(c).alias("k"))) if match_null_keys else (lambda c: F.col(c))
     keyed = left.withColumn(key, wrap(left_on))
     r = right.select(wrap(right_on).alias(key), *[F.col(c) if isinstance(c, str) else c for c in columns])
-    sizes = keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    hot = hot_keys(sizes, key, "_rows", max_group_rows or MAX_GROUP_ROWS)
-    return salted_join(keyed, r, key, hot, F.struct("*"), "left").drop(key, SALT)
+    count = lambda df, ours, theirs: df.select(key, F.lit(ours).alias("_rows"), F.lit(theirs).alias("_other_rows"))
+    sizes = count(keyed, 1, 0).unionByName(count(r, 0, 1)).groupBy(key).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_other_rows").alias("_other_rows")
+    )
+    hot = hot_keys(sizes, key, "_rows", max_group_rows or MAX_GROUP_ROWS, "_other_rows")
+    return salted_join(keyed, r, key, hot, F.struct("*"), "left", F.struct("*")).drop(key, SALT)

@@ -146,14 +146,28 @@ def enrich_freight_report_strict_keys(spark: SparkSession, root: str) -> DataFra
 
 
 def freight_row_audit(report: DataFrame, master: DataFrame) -> DataFrame:
-    """Row counts of the freight enrichment: report, joined, deduplicated."""
-    joined = join_freight(report, master)
-    deduped = keep_first(joined, ["billing_ref2", "markup_cost"], ["report_row", "manifest_row"])
+    """Row counts of the freight enrichment: report, joined, deduplicated.
 
-    def stage(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("stage"), "row_count")
-
-    return stage("report", report).unionByName(stage("joined", joined)).unionByName(stage("deduplicated", deduped))
+    They follow from the rows per order id on both sides, so no join is built.
+    """
+    order = lambda name: F.struct(F.col(name).alias("id")).alias("order")  # a missing id matches a missing id
+    lines = report.groupBy(order("billing_ref2")).agg(F.count(F.lit(1)).alias("lines"))
+    costs = (
+        master.groupBy(order("market_order_id"), "markup_cost")
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .groupBy("order")
+        .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("markups"))
+    )
+    total = lambda count: F.coalesce(F.sum(count), F.lit(0))
+    stages = {
+        "report": total("lines"),
+        "joined": total(F.col("lines") * F.coalesce("rows", F.lit(1))),
+        "deduplicated": total(F.coalesce("markups", F.lit(1))),
+    }
+    counts = lines.join(costs, "order", "left").agg(
+        F.array(*[F.struct(F.lit(name).alias("stage"), rows.alias("row_count")) for name, rows in stages.items()]).alias("counts")
+    )
+    return counts.select(F.inline("counts"))
 
 
 def join_row_audit(spark: SparkSession, root: str) -> DataFrame:

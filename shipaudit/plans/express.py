@@ -37,16 +37,17 @@ def order_totals(invoice: DataFrame, shipments: DataFrame) -> DataFrame:
         .groupBy(F.col("order_number").alias("shipper_reference"))
         .agg(F.min_by("carrier_fee", F.struct(*SHIPMENT_ORDER)).alias("_fee"))
     )
-    joined = invoice.join(orders, "shipper_reference", "left").join(fees, "shipper_reference", "left")
-    first = F.col("invoice_row") == F.col("_first_row")
+    # Totals are matched by row, so neither a bulk order nor rows without a reference meet in one task.
+    totals = orders.join(fees, "shipper_reference", "left").withColumnRenamed("_first_row", "invoice_row")
+    joined = invoice.join(totals, ["invoice_row", "shipper_reference"], "left")
     return joined.select(
         "invoice_row",
         "invoice_no",
         "airbill",
         "shipper_reference",
         "shipment_total",
-        F.when(first, F.col("_combined")).cast(MONEY).alias("combined_total"),
-        F.when(first, F.col("_fee")).cast(MONEY).alias("recorded_total"),
+        F.col("_combined").cast(MONEY).alias("combined_total"),
+        F.col("_fee").cast(MONEY).alias("recorded_total"),
     )
 
 

@@ -194,21 +194,21 @@ def order_billed_totals(suffixed: DataFrame) -> DataFrame:
     with k kept lines under one reference counts k times);
     ``package_billed_total`` adds each distinct tracking number once.
     """
-    return _order_totals(suffixed).drop("first_line_pos")
+    return _order_totals(suffixed).drop("first_line")
 
 
 def _order_totals(suffixed: DataFrame) -> DataFrame:
-    """Order totals plus ``first_line_pos``, the position of the order's first kept line."""
+    """Order totals plus ``first_line``, the order's first kept line by position."""
     per_package = suffixed.groupBy("final_ref", "tracking_number").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.max("package_total").alias("_total"),
-        F.min("line_pos").alias("_first"),
+        F.min(F.struct("line_pos", "line_id")).alias("_first"),
     )
     return per_package.groupBy("final_ref").agg(
         F.sum("_lines").cast("bigint").alias("line_count"),
         round_money(F.sum(F.col("_total") * F.col("_lines"))).alias("billed_total"),
         round_money(F.sum("_total")).alias("package_billed_total"),
-        F.min("_first").alias("first_line_pos"),
+        F.min(F.struct("_first.line_pos", "_first.line_id", "tracking_number")).alias("first_line"),
     )
 
 
@@ -227,43 +227,59 @@ def order_rows(
     the join, so every shipment row still gives its own report row and the
     order (line_pos, ship_key, copy) is total without a global numbering of
     the shipment export.  Final references with more than
-    ``max_group_rows`` lines are spread over several tasks in the joins.
+    ``max_group_rows`` lines or shipments are spread over several tasks in the joins.
     """
     suffixed = suffix_references(kept_lines(charges), max_group_rows)
     ships = repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER))
     return match_orders(suffixed, ships, count_package_once, max_group_rows)
 
 
-def match_orders(
-    suffixed: DataFrame, ships: DataFrame, count_package_once: bool = False, max_group_rows: int = MAX_GROUP_ROWS
-) -> DataFrame:
-    """The rows of :func:`order_rows`, from lines and shipments that have their ``final_ref``, of any type."""
-    groups = ships.groupBy("final_ref", F.struct(*SHIPMENT_ORDER).alias("ship_key")).agg(
+def _shipment_groups(ships: DataFrame) -> DataFrame:
+    """Shipment rows of one final reference that are copies of each other, as one row with ``_copies``."""
+    return ships.groupBy("final_ref", F.struct(*SHIPMENT_ORDER).alias("ship_key")).agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    totals_col = "package_billed_total" if count_package_once else "billed_total"
-    first_ship = (
+
+
+def _orders(suffixed: DataFrame, groups: DataFrame, count_package_once: bool) -> DataFrame:
+    """One row per final reference: its lines, first line and billed total, and its shipments and first shipment."""
+    shipped = (
         groups.where(F.col("final_ref").isNotNull())
         .groupBy("final_ref")
-        .agg(F.min("ship_key").alias("_first_ship_key"))
+        .agg(
+            F.min("ship_key").alias("_first_ship_key"),
+            F.count(F.lit(1)).alias("ship_groups"),
+            F.sum("_copies").alias("ship_rows"),
+        )
     )
-    orders = materialize(
+    return (
         _order_totals(suffixed)
         .select(
             "final_ref",
             "line_count",
-            F.col(totals_col).alias("_order_billed"),
-            F.col("first_line_pos").alias("_first_line_pos"),
+            "first_line",
+            F.col("package_billed_total" if count_package_once else "billed_total").alias("_order_billed"),
         )
-        .join(first_ship, "final_ref", "left")
+        .join(shipped, "final_ref", "left")
+    )
+
+
+def match_orders(
+    suffixed: DataFrame, ships: DataFrame, count_package_once: bool = False, max_group_rows: int = MAX_GROUP_ROWS
+) -> DataFrame:
+    """The rows of :func:`order_rows`, from lines and shipments that have their ``final_ref``, of any type."""
+    groups = _shipment_groups(ships)
+    orders = materialize(
+        _orders(suffixed, groups, count_package_once).withColumn("_first_line_pos", F.col("first_line.line_pos"))
     )
-    hot = hot_keys(orders, "final_ref", "line_count", max_group_rows)
+    hot = hot_keys(orders, "final_ref", "line_count", max_group_rows, "ship_groups")
     lines = salt_rows(
         suffixed.select("line_id", "tracking_number", "final_ref", "line_pos"), hot, "final_ref", "line_pos"
     )
+    firsts = orders.select("final_ref", "_order_billed", "_first_line_pos", "_first_ship_key")
     rows = (
-        salted_join(lines, orders.drop("line_count"), "final_ref", hot, "line_pos")
-        .transform(lambda df: salted_join(df, groups, "final_ref", hot, "line_pos", "left"))
+        salted_join(lines, firsts, "final_ref", hot, "line_pos")
+        .transform(lambda df: salted_join(df, groups, "final_ref", hot, "line_pos", "left", "ship_key"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)))))
     )
     is_first = (F.col("line_pos") == F.col("_first_line_pos")) & (
@@ -302,6 +318,28 @@ def reconciliation_rows(
     return numbered.drop("line_pos", "ship_key", "copy")
 
 
+def first_rows(charges: DataFrame, shipments: DataFrame, count_package_once: bool = False) -> DataFrame:
+    """The first report row of every order, the one with its money, and how many ``report_rows`` the order has.
+
+    Columns: ``final_ref, line_id, tracking_number, billed_fee, recorded_fee,
+    recorded_text, fee_match, difference, report_rows``.  They follow from
+    totals per order, so lines and shipments are never paired.
+    """
+    suffixed = suffix_references(kept_lines(charges))
+    ships = repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER))
+    orders = _orders(suffixed, _shipment_groups(ships), count_package_once).where(F.col("final_ref").isNotNull())
+    return with_fee_columns(
+        orders.select(
+            "final_ref",
+            "first_line.line_id",
+            "first_line.tracking_number",
+            F.col("_order_billed").cast(MONEY).alias("billed_fee"),
+            F.col("_first_ship_key.carrier_fee").cast(MONEY).alias("recorded_fee"),
+            (F.col("line_count") * F.coalesce("ship_rows", F.lit(1))).alias("report_rows"),
+        )
+    )
+
+
 def order_outcomes(
     charges: DataFrame, shipments: DataFrame, count_package_once: bool = False
 ) -> DataFrame:
@@ -311,9 +349,8 @@ def order_outcomes(
     billed_fee, recorded_fee, recorded_text, fee_match, difference``.
     Continuation rows (always 0 and 0) are not orders and are left out.
     """
-    firsts = order_rows(charges, shipments, count_package_once).where("order_first")
     accounts = charges.where(kept_line_filter()).select("line_id", "account_number")
-    return with_fee_columns(firsts.join(accounts, "line_id")).select(
+    return first_rows(charges, shipments, count_package_once).join(accounts, "line_id").select(
         "final_ref",
         "line_id",
         "account_number",

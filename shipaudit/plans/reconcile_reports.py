@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from shipaudit.functions import MONEY, reference_as_text, round_money
 from shipaudit.plans.reconcile import (
+    first_rows,
     kept_line_filter,
     kept_lines,
     order_billed_totals,
     order_outcomes,
-    order_rows,
     package_totals,
     repair_shipment_references,
     suffix_references,
-    with_fee_columns,
 )
 from shipaudit.sources.tables import read_table
 
@@ -146,32 +145,24 @@ def billing_mismatches(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def summarize_rows(rows: DataFrame) -> DataFrame:
-    """One-row outcome of a run from its reconciliation rows (with fee columns).
-
-    Orders are the rows flagged ``order_first``; continuation rows only count
-    towards ``report_rows``.
-    """
-    first = F.col("order_first")
+def summarize_orders(orders: DataFrame) -> DataFrame:
+    """One-row outcome of a run from the first report rows of its orders."""
     recorded = F.col("recorded_fee").isNotNull()
-    return rows.agg(
-        F.count(F.lit(1)).alias("report_rows"),
-        F.count(F.when(first, 1)).alias("orders"),
-        F.count(F.when(first & (F.col("fee_match") == "Yes"), 1)).alias("matched"),
-        F.count(F.when(first & (F.col("fee_match") == "No") & recorded, 1)).alias("mismatched"),
-        F.count(F.when(first & ~recorded, 1)).alias("unrecorded"),
-        F.coalesce(F.sum(F.when(first, F.col("billed_fee"))), F.lit(0)).cast(MONEY).alias("billed_total"),
-        F.coalesce(F.sum(F.when(first, F.col("recorded_fee"))), F.lit(0)).cast(MONEY).alias("recorded_total"),
-        F.coalesce(
-            F.sum(F.when(first & recorded, F.col("recorded_fee") - F.col("billed_fee"))), F.lit(0)
-        ).cast(MONEY).alias("net_difference"),
+    return orders.agg(
+        F.coalesce(F.sum("report_rows"), F.lit(0)).alias("report_rows"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count(F.when(F.col("fee_match") == "Yes", 1)).alias("matched"),
+        F.count(F.when((F.col("fee_match") == "No") & recorded, 1)).alias("mismatched"),
+        F.count(F.when(~recorded, 1)).alias("unrecorded"),
+        F.coalesce(F.sum("billed_fee"), F.lit(0)).cast(MONEY).alias("billed_total"),
+        F.coalesce(F.sum("recorded_fee"), F.lit(0)).cast(MONEY).alias("recorded_total"),
+        F.coalesce(F.sum(F.col("recorded_fee") - F.col("billed_fee")), F.lit(0)).cast(MONEY).alias("net_difference"),
     )
 
 
 def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     """Orders matched, mismatched and unrecorded in one run, with money totals."""
-    rows = order_rows(_charges(spark, root), _shipments(spark, root))
-    return summarize_rows(with_fee_columns(rows))
+    return summarize_orders(first_rows(_charges(spark, root), _shipments(spark, root)))
 
 
 def overbilling_by_account(spark: SparkSession, root: str) -> DataFrame:
@@ -196,7 +187,7 @@ def disputes_by_invoice(charges: DataFrame, shipments: DataFrame) -> DataFrame:
     record, orders without a record, the billed total of its orders, and the
     money over- and underbilled (both positive).
     """
-    firsts = with_fee_columns(order_rows(charges, shipments).where("order_first"))
+    firsts = first_rows(charges, shipments)
     invoices = charges.where(kept_line_filter()).select("line_id", "account_number", "invoice_number")
     d = F.col("difference")
     recorded = F.col("recorded_fee").isNotNull()

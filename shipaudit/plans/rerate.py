@@ -34,7 +34,7 @@ from shipaudit.functions import (
     weight_band,
     zone_number,
 )
-from shipaudit.operators import bounded_broadcast, set_apart
+from shipaudit.operators import bounded_broadcast, enrich, set_apart
 from shipaudit.sources.tables import read_table
 
 CARD_KEY = ["pricing_zone", "weight", "service_type"]
@@ -134,16 +134,13 @@ def rerate(
     one named like an added column becomes ``reported_<name>``.
     """
     invoice = set_apart(invoice, ADDED_COLUMNS)
-    o = orders.select(
-        F.col("billing_ref2").alias("_order_key"),
+    details = [
         "order_row",
         F.col("pricing_zone").alias("_zone_text"),
         "service_type",
         F.col("weight").alias("_weight_text"),
-    )
-    key = F.col("order_id")
-    cond = key.eqNullSafe(o["_order_key"]) if match_null_keys else key == o["_order_key"]
-    joined = invoice.join(o, cond, "left").drop("_order_key")
+    ]
+    joined = enrich(invoice, orders, "order_id", "billing_ref2", details, match_null_keys)
     parsed = joined.select(
         "*",
         zone_number("_zone_text").alias("pricing_zone"),

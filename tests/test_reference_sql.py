@@ -10,6 +10,7 @@ from shipaudit.plans import (
     claims,
     enrich,
     express,
+    ledger,
     manifest,
     reconcile,
     reconcile_reports,
@@ -20,6 +21,7 @@ from shipaudit.plans import (
 from tests.compare import assert_same_rows, duckdb_frame
 
 JOBS = {
+    "carrier_cost_ledger": ledger.carrier_cost_ledger,
     "refund_claims": claims.refund_claims,
     "surcharge_rate_by_zone": charges.surcharge_rate_by_zone,
     "reconcile_invoice": reconcile.reconcile_invoice,

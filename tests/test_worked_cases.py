@@ -200,3 +200,19 @@ def test_enrich_with_hot_and_missing_keys_spread_matches_plain_join(spark):
     with_nulls = enrich(left, right, "order_id", "order_id", ["cost"], True, max_group_rows=2)
     assert with_nulls.count() == 12 * 2 + 2 + 1 + 1
     assert sorted(r.cost for r in with_nulls.where("report_row = 100").collect()) == ["9.00"]
+
+
+def test_keys_hot_on_either_side_spread_give_the_plain_join(spark):
+    from shipaudit.operators import enrich
+
+    # Made-up rows: ids with many rows on the left, on the right, on both sides and on one side alone.
+    ids = lambda sizes: [(i, k) for k, n in sizes.items() for i in range(n)]
+    left = spark.createDataFrame(ids({"L": 9, "R": 2, "B": 7, "only": 8, None: 5}), "row int, id string")
+    right = spark.createDataFrame(ids({"L": 1, "R": 9, "B": 6, "other": 8, None: 4}), "cost int, id string")
+    for nulls, missing in ((True, 5 * 4), (False, 5)):
+        plain = enrich(left, right, "id", "id", ["cost"], nulls)
+        assert plain.count() == 9 + 2 * 9 + 7 * 6 + 8 + missing
+        for budget in (1, 3):
+            spread = enrich(left, right, "id", "id", ["cost"], nulls, max_group_rows=budget)
+            assert spread.columns == plain.columns
+            assert sorted(map(tuple, spread.collect()), key=str) == sorted(map(tuple, plain.collect()), key=str)
