@@ -39,10 +39,23 @@ def content_columns(charges: DataFrame) -> list[str]:
     return [c for c in charges.columns if c != "line_id"]
 
 
+def suspected_copies(charges: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
+    """Lines whose content hash occurs more than once: all copies, and lines that share a hash by chance.
+
+    Only hashes of the other lines are shuffled, not their content.
+    """
+    hashed = charges.withColumn("_hash", F.xxhash64(*content_columns(charges)))
+    repeats = materialize(hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows")).where("_rows >= 2"))
+    hot = hot_keys(repeats, "_hash", "_rows", max_group_rows)
+    found = salted_join(hashed, repeats.select("_hash"), "_hash", hot, "line_id", "left_semi")
+    return found.select(*charges.columns)
+
+
 def copy_groups(charges: DataFrame) -> DataFrame:
     """Groups of lines identical in every column but the line id (nulls equal), two or more rows."""
     return (
-        charges.groupBy(*content_columns(charges))
+        suspected_copies(charges)
+        .groupBy(*content_columns(charges))
         .agg(F.min("line_id").alias("first_line_id"), F.count(F.lit(1)).alias("copies"))
         .where("copies >= 2")
     )
@@ -191,12 +204,11 @@ def spend_by_zone(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(charges: DataFrame, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """``line_id`` of every line that is a copy of a line with a lower line id.
 
-    Copy groups (identical content, two or more lines) come from one
-    map-side-combined aggregation; lines are matched to them on their whole
-    content as one struct key (missing values match missing values).  Copy
-    groups are usually few, so the join is a broadcast at run time; a copy
-    group holding a large share of the lines is spread over several tasks.
+    Lines whose content hash repeats are matched to their copy group on their
+    whole content as one struct key (missing values match missing values).  A
+    copy group holding a large share of the lines is spread over several tasks.
     """
+    charges = materialize(suspected_copies(charges, max_group_rows))
     content = F.struct(*[F.col(c) for c in content_columns(charges)]).alias("_content")
     groups = materialize(
         charges.groupBy(content)

@@ -2,11 +2,10 @@
 
 The expected charge of a package is learned from the invoice itself: within
 a service and zone, the shipping charge grows about linearly with billed
-weight.  The model is an ordinary least-squares line per (service, zone),
-fitted from five sums per group (one map-side-combined aggregation), with a
-per-service line and a global line as fallbacks for sparse groups.  It
-needs no driver-side training loop and no row ever leaves its partition
-except as a partial sum.
+weight.  The model is a least-squares line per (service, zone), drawn towards
+the line of its service, and that towards the line of all packages: the fewer
+rows a group has, the more.  All lines follow from five sums per (service,
+zone), one map-side-combined aggregation.
 
 Anomaly scores rank every charge line by a robust z-score against the
 median and median absolute deviation of its (account, description, zone)
@@ -15,17 +14,19 @@ group, for manual review.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipaudit.operators import bounded_broadcast
+from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
 # Share of packages held out from training, chosen by tracking number.
 HOLDOUT_SHARE = 0.2
 HOLDOUT_SEED = 7
-# Groups need this many rows (and some weight spread) for their own line.
-MIN_GROUP_ROWS = 8
+# How many rows of its own a group needs to count as much as the line it is drawn towards.
+PRIOR_ROWS = 4.0
+SUMS = ["n", "sx", "sy", "sxx", "sxy"]
 
 
 def holdout(tracking: F.Column, share: float = HOLDOUT_SHARE, seed: int = HOLDOUT_SEED) -> F.Column:
@@ -50,44 +51,46 @@ def shipping_rows(charges: DataFrame) -> DataFrame:
     )
 
 
-def _fit(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
-    """Least-squares intercept and slope of y on x per key group."""
-    n, sx, sy = F.count(F.lit(1)), F.sum("x"), F.sum("y")
-    sxx, sxy = F.sum(F.col("x") * F.col("x")), F.sum(F.col("x") * F.col("y"))
-    g = rows.groupBy(*keys).agg(
-        n.alias("n"), sx.alias("sx"), sy.alias("sy"), sxx.alias("sxx"), sxy.alias("sxy")
-    )
-    var = F.col("n") * F.col("sxx") - F.col("sx") * F.col("sx")
-    slope = F.when(var > 1e-9, (F.col("n") * F.col("sxy") - F.col("sx") * F.col("sy")) / var).otherwise(0.0)
-    usable = F.col("n") >= MIN_GROUP_ROWS
-    return g.select(
-        *keys,
-        F.when(usable, (F.col("sy") - slope * F.col("sx")) / F.col("n")).alias(f"{prefix}_a"),
-        F.when(usable, slope).alias(f"{prefix}_b"),
-    )
+def _line(intercept: Column, slope: Column) -> Column:
+    """The least-squares line of a row of sums, drawn towards the line given."""
+    mean_x, mean_y = F.col("sx") / F.col("n"), F.col("sy") / F.col("n")
+    spread = F.greatest(F.col("sxx") - F.col("sx") * mean_x, F.lit(0.0))
+    b = (F.col("sxy") - F.col("sx") * mean_y + PRIOR_ROWS * slope) / (spread + PRIOR_ROWS)
+    level = (F.col("sy") + PRIOR_ROWS * (intercept + slope * mean_x)) / (F.col("n") + PRIOR_ROWS)
+    return F.struct((level - b * mean_x).alias("a"), b.alias("b"))
 
 
 def fit_charge_model(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Lines per (service, zone), per service, and overall (a single row)."""
-    return (
-        _fit(train, ["charge_description", "zone"], "g"),
-        _fit(train, ["charge_description"], "s"),
-        _fit(train, [], "o"),
+    """Lines (structs of ``a`` and ``b``) per (service, zone), per service, and overall (a single row)."""
+    x, y = F.col("x"), F.col("y")
+    values = dict(zip(SUMS, [F.lit(1.0), x, y, x * x, x * y]))
+    groups = materialize(
+        train.groupBy("charge_description", "zone").agg(*[F.sum(value).alias(name) for name, value in values.items()])
     )
+    total = [F.sum(name).alias(name) for name in SUMS]
+    overall = groups.agg(*total).where("n > 0").select(_line(F.col("sy") / F.col("n"), F.lit(0.0)).alias("overall"))
+    services = groups.groupBy("charge_description").agg(*total).join(F.broadcast(overall))
+    services = services.select("charge_description", _line(F.col("overall.a"), F.col("overall.b")).alias("service"))
+    # Services match themselves, a missing one included.
+    parent = services.withColumnRenamed("charge_description", "_service")
+    zones = groups.join(parent, F.col("charge_description").eqNullSafe(F.col("_service"))).select(
+        "charge_description", "zone", _line(F.col("service.a"), F.col("service.b")).alias("group")
+    )
+    return zones, services, overall
 
 
 def predict_charges(rows: DataFrame, model: tuple[DataFrame, DataFrame, DataFrame]) -> DataFrame:
-    """Add ``predicted``: the most specific fitted line available for each row."""
-    by_group, by_service, overall = model
-    line = overall.first()
-    o_a = F.lit(line["o_a"] if line else None).cast("double")
-    o_b = F.lit(line["o_b"] if line else None).cast("double")
-    joined = rows.join(bounded_broadcast(by_service), "charge_description", "left").join(
-        by_group, ["charge_description", "zone"], "left"
+    """Add ``predicted``, from the most specific line there is for each row; null without any."""
+    zones, services, overall = model
+    line = overall.select("overall.*").first() or (None, None)
+    joined = rows.join(bounded_broadcast(services), "charge_description", "left").join(
+        bounded_broadcast(zones), ["charge_description", "zone"], "left"
+    )
+    a, b = (
+        F.coalesce(F.col(f"group.{part}"), F.col(f"service.{part}"), F.lit(value).cast("double"))
+        for part, value in zip("ab", line)
     )
-    a = F.coalesce(F.col("g_a"), F.col("s_a"), o_a)
-    b = F.coalesce(F.col("g_b"), F.col("s_b"), o_b)
-    return joined.withColumn("predicted", a + b * F.col("x")).drop("g_a", "g_b", "s_a", "s_b")
+    return joined.withColumn("predicted", a + b * F.col("x")).drop("group", "service")
 
 
 def expected_charges(charges: DataFrame) -> DataFrame:
