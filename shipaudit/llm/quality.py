@@ -54,8 +54,8 @@ def _repeated_lines(batch: Words) -> tuple[np.ndarray, np.ndarray]:
     breaks = np.flatnonzero(batch.data == 10)
     starts = np.unique(np.concatenate((batch.offsets[:-1], breaks + 1)))
     starts = starts[starts < len(batch.data)]
-    ends = np.minimum(np.append(starts[1:], len(batch.data)), len(batch.data))
-    ends = ends - (batch.data[ends - 1] == 10) if len(ends) else ends
+    ends = np.append(starts, len(batch.data))[1:]  # none where all texts are empty
+    ends = ends - (batch.data[ends - 1] == 10)
     first = np.searchsorted(batch.starts, starts)
     filled = first < np.searchsorted(batch.starts, ends)
     starts, ends, first = starts[filled], ends[filled], first[filled]

@@ -215,6 +215,26 @@ def test_benchmark_hits(spark, root, texts, items):
     assert results(spark, root, queries.benchmark_passages, "n_words n_hit n_items items_sha256 contaminated") == expected
 
 
+def test_texts_without_a_character(spark, tmp_path):
+    """A task may get nothing but null and empty texts."""
+    spark.createDataFrame([(1, None, "", "", 0), (2, "", "", "", 0)], DOCUMENTS).coalesce(1).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([("a", None), ("b", "")], BENCHMARK).write.parquet(f"{tmp_path}/benchmark.parquet")
+    nothing = hashlib.sha256(b"").hexdigest()
+    expected = {
+        queries.repetition_quality: ("n_words word_chars n_dup_lines n_repeat_words kept", (0, 0, 0, 0, False)),
+        queries.unrepeated_text: ("n_words n_removed kept_sha256", (0, 0, nothing)),
+        queries.benchmark_passages: ("n_words n_hit n_items items_sha256", (0, 0, 0, nothing)),
+        queries.license_labels: ("n_words n_base labels score", (0, 0, "", 0.0)),
+        queries.personal_spans: ("n_email spans", (0, "")),
+        queries.packed_sequences: ("piece length", (0, 1)),
+        queries.uncommon_lines: ("n_lines n_dropped kept_sha256", (1, 0, nothing)),
+        queries.aligned_tokens: ("n_a n_links groups_sha256", (0, 0, "")),
+    }
+    for query, (columns, row) in expected.items():
+        assert results(spark, str(tmp_path), query, columns) == {1: row, 2: row}
+    assert queries.near_duplicates(spark, str(tmp_path)).count() == 2
+
+
 def test_empty_tables(spark, tmp_path):
     for name, schema in (("documents", DOCUMENTS), ("pages", PAGES), ("benchmark", BENCHMARK)):
         spark.createDataFrame([], schema).write.parquet(f"{tmp_path}/{name}.parquet")
