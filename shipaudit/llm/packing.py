@@ -19,6 +19,7 @@ process, whatever the size of the corpus.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -121,17 +122,22 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY) -> list[
     return [x for same in gaps for x in same]
 
 
-def _places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int]]:
-    """Length, first and last number, first sequence and offset of runs of pieces that go side by side."""
+def _places(plan: list[tuple[tuple[int, ...], int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Where runs of equally long pieces go: length, first and last number, first sequence, how many sequences, offset.
+
+    Such a run fills one place in each of its sequences, then the place beside
+    it, and so on.
+    """
     seen: dict[int, int] = {}
     rows, sequence = [], 0
     for contents, bins in plan:
         offset = 0
-        for length in contents:
+        for length, same in groupby(contents):
+            each = len(list(same))
             first = seen.get(length, 0)
-            seen[length] = first + bins
-            rows.append((length, first, first + bins - 1, sequence, offset))
-            offset += length
+            seen[length] = first + bins * each
+            rows.append((length, first, seen[length] - 1, sequence, bins, offset))
+            offset += length * each
         sequence += bins
     return rows
 
@@ -149,7 +155,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {r["length"]: r["n"] for r in table.groupBy("length").agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = _places(plan_sequences(counts, capacity))
     places = spark.createDataFrame(
-        plan or [(0, 0, 0, 0, 0)], "length long, _pack_from long, _pack_to long, _pack_base long, offset long"
+        plan or [(0, 0, 0, 0, 0, 0)],
+        "length long, _pack_from long, _pack_to long, _pack_base long, _pack_bins long, _pack_offset long",
     )
     # Numbers within a length: within cells of bounded size first, then shifted by the cells before.
     cells = sum(counts.values()) // CELL_ROWS + 1
@@ -165,5 +172,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     # At most a few rows per possible length, so this table's size does not depend on the corpus.
     found = numbered.withColumn("_pack_number", number).join(F.broadcast(places), "length")
     found = found.where(F.col("_pack_number").between(F.col("_pack_from"), F.col("_pack_to")))
-    sequence = (F.col("_pack_base") + F.col("_pack_number") - F.col("_pack_from")).alias("sequence_id")
-    return found.select(*columns, sequence, "offset")
+    run = F.col("_pack_number") - F.col("_pack_from")
+    sequence = F.col("_pack_base") + run % F.col("_pack_bins")
+    offset = F.col("_pack_offset") + F.col("length") * F.floor(run / F.col("_pack_bins"))
+    return found.select(*columns, sequence.alias("sequence_id"), offset.alias("offset"))

@@ -19,6 +19,10 @@ stand in the text of a value by chance.  So n(t) is smoothed while few texts
 hold both: as if the term stood in some further texts, more of them the farther
 it is from the value.
 
+A text may hold thousands of values and words.  So each word is only held
+against the nearest value of each kind on either side of it, and the work grows
+with the length of a text, not with its square.
+
 Everything is made of built-in functions, joins and aggregations.
 """
 
@@ -26,7 +30,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipaudit.operators import bounded_broadcast
@@ -104,8 +108,17 @@ def personal_data(text: Column) -> Column:
     return F.concat(*kinds)
 
 
-def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Column]) -> Column:
-    """The text with ``mark(span, overlaps)`` in place of each span; ``overlaps`` tells that an earlier one reaches into it."""
+def _replaced(
+    text: Column,
+    spans: Column,
+    mark: Callable[[Column, Column], Column],
+    change: Callable[[Column], Column] = lambda between: between,
+) -> Column:
+    """The text with ``mark(span, overlaps)`` in place of each span; ``overlaps`` tells that an earlier one reaches into it.
+
+    ``change`` is applied to the texts between the spans.  ``text`` has to be a
+    plain column, as it is read again for every span.
+    """
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
     by_place = F.array_sort(
         F.transform(
@@ -116,19 +129,19 @@ def _replaced(text: Column, spans: Column, mark: Callable[[Column, Column], Colu
 
     def step(state: Column, span: Column) -> Column:
         before = F.substring(text, (state["at"] + 1).cast("int"), F.greatest(span["start"] - state["at"], F.lit(0)).cast("int"))
-        parts = F.concat(state["parts"], F.array(before, mark(span, span["start"] < state["at"])))
+        parts = F.concat(state["parts"], F.array(change(before), mark(span, span["start"] < state["at"])))
         return F.struct(F.greatest(span["end"], state["at"]).alias("at"), parts.alias("parts"))
 
     rest = lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, (state["at"] + 1).cast("int"), F.length(text))
+        F.array_join(state["parts"], ""), change(F.substring(text, (state["at"] + 1).cast("int"), F.length(text)))
     )
-    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, F.aggregate(by_place, start, step, rest)).otherwise(change(text))
 
 
 def _words(text: Column, spans: Column) -> Column:
     """The words outside the spans in order, with A-Z lower-cased, and ``V<i>`` where the span ``i`` stands."""
-    lower = F.translate(text, _UPPER, _UPPER.lower())
-    marked = _replaced(lower, spans, lambda span, overlaps: F.concat(F.lit(" V"), span["i"].cast("string"), F.lit(" ")))
+    mark = lambda span, overlaps: F.concat(F.lit(" V"), span["i"].cast("string"), F.lit(" "))
+    marked = _replaced(text, spans, mark, lambda between: F.translate(between, _UPPER, _UPPER.lower()))
     return F.filter(F.split(marked, f"[^{_LETTER}]+"), lambda w: w != "")
 
 
@@ -159,29 +172,43 @@ def revealing_terms(
     once = materialize(
         once.select(
             "key",
-            F.col("spans.value").alias("values"),
+            F.transform("spans", lambda s: F.struct(s["kind"].alias("kind"), s["value"].alias("value"))).alias("values"),
             _words(F.col("text"), F.col("spans")).alias("words"),
             F.transform(F.array_distinct(short_names), F.lower).alias("names"),
         )
     )
     marks = F.filter(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word"))), lambda m: _is_value(m["word"]))
     value = lambda m: F.get("values", F.substring(m["word"], 2, 9).cast("int"))
-    values = once.select("key", F.inline(F.transform(marks, lambda m: F.struct(m["at"].alias("value_at"), value(m).alias("value")))))
-    n_value = values.groupBy("value").agg(F.count_distinct("key").alias("n_value"))
+    values = once.select("key", F.explode(F.transform(marks, lambda m: F.struct(m["at"].alias("at"), value(m).alias("of")))).alias("m"))
+    values = values.select("key", "m.at", "m.of.kind", "m.of.value")
+    values = values.join(values.groupBy("value").agg(F.count_distinct("key").alias("n_value")), "value")
     vague = lambda w: (F.octet_length(w) <= 2) & ~F.array_contains("names", w)
     words = once.select(
         "key", F.inline(F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("term"), vague(w).alias("vague"))))
     ).where(~_is_value(F.col("term")))
     # A term in more texts than this stays below the threshold even if all texts of the value hold it.
-    most = F.col("n_value") * F.pow(total / F.col("n_value"), F.lit(1 - generalise_from)) + 1e-6
+    most = lambda n_value: n_value * F.pow(total / n_value, F.lit(1 - generalise_from)) + 1e-6
+    commonest = values.groupBy("key").agg(F.max("n_value").alias("n_commonest"))
+    rare = words.join(spread, "term").join(commonest, "key").where(F.col("n_term") <= most(F.col("n_commonest")))
+    mention = F.struct("at", "value", "n_value")
+    row = rare.select("key", "at", "term", "vague", "n_term").unionByName(
+        values.select("key", "at", *[F.when(F.col("kind") == kind, mention).alias(kind) for kind in PATTERNS]),
+        allowMissingColumns=True,
+    )
+    text = Window.partitionBy("key")
+    nearest = [
+        F.last(kind, ignorenulls=True).over(text.orderBy(order).rowsBetween(Window.unboundedPreceding, 0))
+        for order in (F.asc("at"), F.desc("at"))
+        for kind in PATTERNS
+    ]
+    near = row.select("key", "at", "term", "vague", "n_term", F.array(*nearest).alias("near")).where("term is not null")
+    near = near.withColumn("near", F.explode(F.filter("near", lambda m: m.isNotNull())))
     pairs = materialize(
-        values.join(n_value, "value")
-        .join(words.join(spread, "term"), "key")
-        .where(F.col("n_term") <= most)
-        .groupBy("key", "value", "term")
+        near.where(F.col("n_term") <= most(F.col("near.n_value")))
+        .groupBy("key", F.col("near.value").alias("value"), "term")
         .agg(
-            F.min(F.abs(F.col("at") - F.col("value_at"))).alias("distance"),
-            F.first("n_value").alias("n_value"),
+            F.min(F.abs(F.col("at") - F.col("near.at"))).alias("distance"),
+            F.first("near.n_value").alias("n_value"),
             F.first("n_term").alias("n_term"),
             F.min("vague").alias("vague"),
         )

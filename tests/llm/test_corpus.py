@@ -248,6 +248,19 @@ def test_short_names_are_masked(spark):
     assert _redacted(spark, told, 100)[0] == "note 0 common   wrote to [email] today"
 
 
+def test_a_text_with_thousands_of_addresses(spark):
+    # Made-up names and addresses; each name stands beside an address of its own.
+    told = " ".join(f"name{i}x wrote to user{i}@mail.example.org" for i in range(2000))
+    (clean,) = _redacted(spark, [told], 500)
+    assert clean.count("[email]") == 2000 and "name" not in clean
+
+
+def test_terms_beside_values_of_several_kinds(spark):
+    # Made-up name, number and address: the number between name and address does not shield the address.
+    told = [f"note {i} common zanzibarov +49 30 1234{i}67 a.b@mail.example.org" for i in range(4)]
+    assert _redacted(spark, told, 200)[0] == "note 0 common  [phone] [email]"
+
+
 def test_shards_hold_every_row_once(docs, texts, scratch):
     rows = sharding.write_shards(docs, f"{scratch}/shards", 4, bucket_bytes=500).collect()
     assert sorted(r.record.doc_id for r in rows) == sorted(texts)
@@ -291,3 +304,13 @@ def test_packing_fills_sequences(docs, texts, empty):
 
 def test_large_pieces_pair_first():
     assert sorted(packing.plan_sequences({6: 2, 5: 1, 4: 3, 1: 2}, 10)) == sorted([((6, 4), 2), ((5, 4, 1), 1), ((1,), 1)])
+
+
+def test_equal_pieces_share_a_row_of_the_plan(spark):
+    assert len(packing._places(packing.plan_sequences({1: 1_000_000}, 2048))) <= 2
+    rows = packing.pack(spark.range(100_000).selectExpr("id", "bigint(1 + id % 2) AS length"), 512)
+    filled = rows.groupBy("sequence_id").agg(
+        F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"), F.count_distinct("offset").alias("places"), F.count("id").alias("pieces")
+    )
+    assert filled.where("n != end OR n > 512 OR places != pieces").count() == 0
+    assert filled.agg(F.sum("pieces")).first()[0] == 100_000 and filled.count() == -(-150_000 // 512)
