@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipaudit.functions import MONEY
+from shipaudit.plans.manifest import order_margins
 from shipaudit.session import ensure_checkpoint_dir
 from shipaudit.sources.tables import read_table
 from shipaudit.sources.versioned import read_if_exists
@@ -86,3 +87,36 @@ def carrier_cost_ledger(spark: SparkSession, root: str) -> DataFrame:
     for carrier, (feed, *_) in CARRIERS.items():
         load_carrier(read_table(spark, root, feed), carrier, ledger)
     return read_ledger(spark, ledger)
+
+
+def order_costs(margins: DataFrame, bills: DataFrame) -> DataFrame:
+    """Per order, what carriers billed against what the manifest charges the client.
+
+    ``margins`` has a row per manifest order, ``bills`` are ledger rows.  Both
+    are added up in one aggregation rather than joined, so several manifest rows
+    or labels of an order never multiply amounts.  Rows without an order id form
+    one group.
+    """
+    charged = margins.select(F.col("market_order_id").alias("order_id"), F.lit(1).alias("_charged"), "markup_total", "negotiated_total")
+    billed = bills.select(F.col("order_reference").alias("order_id"), F.lit(1).alias("_billed"), "amount")
+    totals = charged.unionByName(billed, allowMissingColumns=True).groupBy("order_id").agg(
+        F.count("_charged").alias("manifest_rows"),
+        F.count("_billed").alias("billed_rows"),
+        F.sum("markup_total").cast(MONEY).alias("markup_total"),
+        F.sum("negotiated_total").cast(MONEY).alias("negotiated_total"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast(MONEY).alias("billed_total"),
+    )
+    known = lambda difference: F.when(F.col("billed_rows") > 0, difference.cast(MONEY))
+    return totals.withColumns(
+        {
+            "margin": known(F.col("markup_total") - F.col("billed_total")),
+            "cost_overrun": known(F.col("billed_total") - F.col("negotiated_total")),
+        }
+    )
+
+
+def client_order_margin(spark: SparkSession, root: str) -> DataFrame:
+    """Warehouse orders: postal, freight and express bills against the client's markup."""
+    bills = [ledger_rows(read_table(spark, root, CARRIERS[c][0]), c) for c in ("postal", "freight", "express")]
+    margins = order_margins(read_table(spark, root, "packed_manifest"))
+    return order_costs(margins, bills[0].unionByName(bills[1]).unionByName(bills[2]))

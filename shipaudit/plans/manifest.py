@@ -40,7 +40,10 @@ DECIMAL_TOKEN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def normalize(packed: DataFrame) -> DataFrame:
-    """One row per billable packed manifest row; idempotent on its own output."""
+    """One row per billable packed manifest row; idempotent on its own output.
+
+    Columns that the manifest format doesn't know follow unchanged.
+    """
     last_value_columns = [c for c in PACKED_COLUMNS if c not in ("tracking_number", "markup_cost", "negotiated_cost")]
     return packed.where(has_billable_token("markup_cost")).select(
         "manifest_row",
@@ -49,6 +52,7 @@ def normalize(packed: DataFrame) -> DataFrame:
         drop_zero_costs("markup_cost").alias("markup_cost"),
         drop_zero_costs("negotiated_cost").alias("negotiated_cost"),
         *[last_packed_value(c).alias(c) for c in last_value_columns],
+        *[F.col(f"`{c}`") for c in packed.columns if c not in MANIFEST_COLUMNS],
     )
 
 

@@ -322,3 +322,84 @@ def band_mismatches(invoice: DataFrame, orders: DataFrame, card: DataFrame) -> D
 
 def rerate_band_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return band_mismatches(*_feeds(spark, root))
+
+
+def cheapest_rates(card: DataFrame) -> DataFrame:
+    """The lowest dollar price per (zone, band) over all services, and the first service by name that has it."""
+    priced = latest_rates(card).where(F.col("price_amount").isNotNull())
+    return (
+        priced.groupBy(F.col("pricing_zone").alias("_card_zone"), F.col("weight").alias("_card_band"))
+        .agg(F.min(F.struct("price_amount", "service_type")).alias("_cheapest"))
+        .select(
+            "_card_zone",
+            "_card_band",
+            F.col("_cheapest.price_amount").alias("_cheapest_amount"),
+            F.col("_cheapest.service_type").alias("_cheapest_service"),
+        )
+    )
+
+
+def _with_cheapest(rows: DataFrame, card: DataFrame) -> DataFrame:
+    """Left-join the cheapest service for ``pricing_zone`` and ``band``; never multiplies rows."""
+    same = (F.col("pricing_zone") == F.col("_card_zone")) & (F.col("band") == F.col("_card_band"))
+    return rows.join(bounded_broadcast(cheapest_rates(card)), same, "left")
+
+
+def service_choices(orders: DataFrame, card: DataFrame) -> DataFrame:
+    """Every order's price beside that of the cheapest service for its zone and band.
+
+    An order that already uses one of the cheapest services keeps it.
+    """
+    own = F.col("price_amount") == F.col("_cheapest_amount")
+    return _with_cheapest(rate_lookup(orders, card), card).select(
+        "order_row",
+        "pricing_zone",
+        "band",
+        "service_type",
+        "price_amount",
+        F.when(own, F.col("service_type")).otherwise(F.col("_cheapest_service")).alias("cheapest_service"),
+        F.col("_cheapest_amount").alias("cheapest_amount"),
+        (F.col("price_amount") - F.col("_cheapest_amount")).cast(MONEY).alias("saving"),
+    )
+
+
+def service_choice_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What the cheapest service would have saved on every consolidator order."""
+    return service_choices(read_table(spark, root, "parcel_orders"), read_table(spark, root, "rate_card"))
+
+
+def carrier_switches(charges: DataFrame, card: DataFrame) -> DataFrame:
+    """Parcel packages priced on the consolidator's card, at the cheapest service for their zone and weight.
+
+    Zone, weight and account come from the package's first shipping line; the
+    billed total includes surcharges and credits.  A package without a shipping
+    line or a tracking number is left out.  One aggregation per package does
+    both, so the lines are shuffled once, already combined.
+    """
+    first = F.when(
+        F.col("charge_category") == "SHP", F.struct("line_id", "account_number", "zone", "entered_weight")
+    )
+    packages = (
+        charges.where(F.col("tracking_number").isNotNull())
+        .groupBy("tracking_number")
+        .agg(F.min(first).alias("_first"), F.coalesce(F.sum("net_amount"), F.lit(0)).cast(MONEY).alias("billed_total"))
+        .where(F.col("_first").isNotNull())
+    )
+    parsed = packages.select(
+        "tracking_number",
+        "_first.account_number",
+        zone_number("_first.zone").alias("pricing_zone"),
+        weight_band(F.coalesce(F.nanvl("_first.entered_weight", F.lit(0.0)), F.lit(0.0))).alias("band"),
+        "billed_total",
+    )
+    return _with_cheapest(parsed, card).select(
+        *parsed.columns,
+        F.col("_cheapest_service").alias("switch_service"),
+        F.col("_cheapest_amount").alias("switch_amount"),
+        (F.col("billed_total") - F.col("_cheapest_amount")).cast(MONEY).alias("saving"),
+    )
+
+
+def carrier_switch_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Parcel packages that the consolidator would have shipped for less, or for more."""
+    return carrier_switches(read_table(spark, root, "charge_lines"), read_table(spark, root, "rate_card"))

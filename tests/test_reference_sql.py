@@ -6,6 +6,7 @@ The odd feeds carry nulls, repeated rows and repeated keys.
 import pytest
 
 from shipaudit.plans import (
+    accruals,
     charges,
     claims,
     enrich,
@@ -22,6 +23,10 @@ from tests.compare import assert_same_rows, duckdb_frame
 
 JOBS = {
     "carrier_cost_ledger": ledger.carrier_cost_ledger,
+    "client_order_margin": ledger.client_order_margin,
+    "shipping_accruals": accruals.shipping_accruals,
+    "service_choice_savings": rerate.service_choice_savings,
+    "carrier_switch_savings": rerate.carrier_switch_savings,
     "refund_claims": claims.refund_claims,
     "surcharge_rate_by_zone": charges.surcharge_rate_by_zone,
     "reconcile_invoice": reconcile.reconcile_invoice,
@@ -88,7 +93,7 @@ def test_job_matches_sql_on_odd_feeds(spark, odd, name):
     assert_same_rows(JOBS[name](spark, odd), duckdb_frame(reference_sql(name), odd))
 
 
-@pytest.mark.parametrize("name", ["reconcile_invoice", "rerate_invoice", "normalize_manifest", "enrich_freight_report"])
+@pytest.mark.parametrize("name", ["reconcile_invoice", "rerate_invoice", "normalize_manifest", "enrich_freight_report", "shipping_accruals"])
 def test_job_matches_sql_on_small_feeds(spark, small, name):
     assert_same_rows(JOBS[name](spark, small), duckdb_frame(reference_sql(name), small))
 
