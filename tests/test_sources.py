@@ -1,6 +1,7 @@
 """Feed readers and report writers; all feed rows here are made up for the tests."""
 
 import os
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from shipaudit.sources import (
     write_run,
 )
 from shipaudit.sources.ingest import load_charge_files, read_charge_table, rejected_files
+from shipaudit.sources.workbook import sheet_rows
 from tests.xlsx import workbook
 
 
@@ -143,3 +145,13 @@ def test_ingest_loads_once_and_rejects_incomplete_files(spark, scratch):
     assert rows[1].shipment_reference_number_1 == "000123" and rows[3].zone == "044"
     assert rows[3].received_at.microsecond == 1
     assert rejected_files(spark, ledger).count() == 1
+
+
+def test_long_sheet_is_read_row_by_row():
+    content = workbook([["n"]] + [[i] for i in range(40_000)])
+    tracemalloc.start()
+    count = sum(1 for _ in sheet_rows(content))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert count == 40_001
+    assert peak < 1_000_000
