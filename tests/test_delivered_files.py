@@ -10,7 +10,7 @@ from shipaudit import jobs
 from shipaudit.jobs import normalize_manifest_files
 from shipaudit.schemas import conform_files, typed_feed
 from shipaudit.sources import MissingColumnsError, read_feed, read_report, read_workbooks, write_report
-from shipaudit.sources.cells import csv_cells
+from shipaudit.sources.cells import csv_cells, headings
 from shipaudit.sources.ingest import load_charge_files, read_charge_table, read_ledger, rejected_files
 from shipaudit.sources.versioned import publish, read_current
 from tests.xlsx import workbook
@@ -193,3 +193,11 @@ def test_unreadable_values_are_reported(spark, scratch):
         ("2024-01-31", None, "007"), ("None", None, None)]
     assert {(r.source_row, r.column, r.value) for r in unreadable.collect()} == {
         (2, "net_amount", "1.5x"), (3, "invoice_date", "2024-02-30")}
+
+
+def test_headings_are_found_without_sorting_cells(spark, scratch):
+    with open(f"{scratch}/a.csv", "w") as feed:
+        feed.write("Zone,Amount\n3,1.50\n2,0.75\n")
+    found = headings(csv_cells(spark, scratch))
+    assert [r["headings"] for r in found.collect()] == [["Zone", "Amount"]]
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
