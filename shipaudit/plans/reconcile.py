@@ -268,7 +268,8 @@ def match_orders(
     suffixed: DataFrame, ships: DataFrame, count_package_once: bool = False, max_group_rows: int = MAX_GROUP_ROWS
 ) -> DataFrame:
     """The rows of :func:`order_rows`, from lines and shipments that have their ``final_ref``, of any type."""
-    groups = _shipment_groups(ships)
+    # Written once: the totals per order and the report rows both read them.
+    groups = materialize(_shipment_groups(ships))
     orders = materialize(
         _orders(suffixed, groups, count_package_once).withColumn("_first_line_pos", F.col("first_line.line_pos"))
     )

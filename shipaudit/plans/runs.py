@@ -85,7 +85,7 @@ def reconcile_runs(charges: DataFrame, shipments: DataFrame) -> DataFrame:
     suffixed = suffixed.withColumn("final_ref", order("final_ref"))
     rows = match_orders(suffixed, _shipments_by_run(suffixed, shipments))
     numbered = with_position(rows, ["final_ref.run_month", "line_pos", "ship_key", "copy"], "_position")
-    numbered = materialize(with_fee_columns(numbered).select("*", F.col("final_ref.run_month").alias("run_month")))
+    numbered = with_fee_columns(numbered).withColumn("run_month", F.col("final_ref.run_month"))
     first = numbered.groupBy("run_month").agg(F.min("_position").alias("_first"))  # a row for each run
     details = charges.where(kept_line_filter()).select("line_id", "account_number", "transaction_date", "invoice_number")
     report = numbered.join(bounded_broadcast(first), "run_month").join(details, "line_id")

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shipaudit.plans.reconcile import reconcile
+from shipaudit.plans.reconcile import (
+    SHIPMENT_ORDER,
+    kept_lines,
+    match_orders,
+    reconcile,
+    repair_shipment_references,
+    suffix_references,
+)
 from shipaudit.plans.runs import RUN_COLUMNS, publish_closed_runs, reconcile_runs, run_month
 from shipaudit.sources import read_table
 
@@ -46,3 +53,11 @@ def test_published_runs_stay_as_they_are(spark, odd, scratch):
     assert publish_closed_runs(charges, shipments.limit(0), table, "2100-01-01") == [months[1].isoformat()]
     assert _rows(spark.read.parquet(table).where(F.col("run_month") == months[0])) == before
     assert publish_closed_runs(charges, shipments, table, "2100-01-01") == []
+
+
+def test_shipments_are_matched_to_runs_once(spark, small):
+    charges, shipments = (read_table(spark, small, name) for name in ("charge_lines", "shipment_records"))
+    suffixed = suffix_references(kept_lines(charges))
+    rows = match_orders(suffixed, repair_shipment_references(suffixed, shipments.select(*SHIPMENT_ORDER)))
+    assert rows.count() > 0
+    assert not [path for path in rows.inputFiles() if "shipment_records" in path]
