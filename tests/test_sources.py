@@ -19,6 +19,8 @@ from shipaudit.sources import (
     write_report,
     write_run,
 )
+from shipaudit.session import materialize
+from shipaudit.sources import ordering
 from shipaudit.sources.ingest import load_charge_files, read_charge_table, rejected_files
 from shipaudit.sources.workbook import sheet_rows
 from tests.xlsx import workbook
@@ -127,6 +129,21 @@ def test_source_order_follows_files_and_lines(spark, scratch):
     assert sorted((r.source_position, int(r.line_id)) for r in rows) == [(i + 1, i) for i in range(n)]
 
 
+def test_source_order_sorts_no_rows(spark, scratch, monkeypatch):
+    for f in range(3):
+        write(f"{scratch}/lines/part-{f}.csv", "line_id\n" + "".join(f"{100 * f + i}\n" for i in range(100)))
+    plans = []
+
+    def recorded(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(ordering, "materialize", recorded)
+    rows = with_source_order(read_csv_text(spark, f"{scratch}/lines")).collect()
+    assert sorted((r.source_position, int(r.line_id)) for r in rows) == [(i + 1, i) for i in range(300)]
+    assert plans and not any("Sort " in plan or "rangepartitioning" in plan for plan in plans)
+
+
 def test_ingest_loads_once_and_rejects_incomplete_files(spark, scratch):
     landing, table, ledger = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/ledger"
     header = "line_id,tracking_number,shipment_reference_number_1,entered_weight,net_amount,invoice_date,received_at,zone\n"
