@@ -129,6 +129,10 @@ def test_source_order_follows_files_and_lines(spark, scratch):
     assert sorted((r.source_position, int(r.line_id)) for r in rows) == [(i + 1, i) for i in range(n)]
 
 
+def test_intermediate_tables_are_small_on_disk(spark):
+    assert all(name.endswith(".zstd.parquet") for name in materialize(spark.range(10)).inputFiles())
+
+
 def test_source_order_sorts_no_rows(spark, scratch, monkeypatch):
     for f in range(3):
         write(f"{scratch}/lines/part-{f}.csv", "line_id\n" + "".join(f"{100 * f + i}\n" for i in range(100)))
