@@ -29,6 +29,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn(BATCH, F.lit(batch_id).cast("long"))
         .write.option("partitionOverwriteMode", "dynamic")
+        .option("compression", "zstd")
         .partitionBy(BATCH)
         .mode("overwrite")
         .parquet(path)
