@@ -3,7 +3,7 @@
 from shipaudit.operators.aggregates import first_by, keep_first, key_counts
 from shipaudit.operators.components import connected_components
 from shipaudit.operators.joins import bounded_broadcast, enrich, row_count_at_most, set_apart
-from shipaudit.operators.ordering import with_position
+from shipaudit.operators.ordering import with_position, with_total_before
 from shipaudit.operators.skew import MAX_GROUP_ROWS, hot_keys, replicate, salt_rows, salted_join
 
 __all__ = [
@@ -21,4 +21,5 @@ __all__ = [
     "row_count_at_most",
     "set_apart",
     "with_position",
+    "with_total_before",
 ]
