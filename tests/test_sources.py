@@ -168,6 +168,14 @@ def test_ingest_loads_once_and_rejects_incomplete_files(spark, scratch):
     assert rejected_files(spark, ledger).count() == 1
 
 
+def test_loaded_files_are_small_on_disk_and_leave_the_session_as_it_was(spark, scratch):
+    write(f"{scratch}/in/a.csv", "line_id,tracking_number,shipment_reference_number_1,entered_weight,net_amount\n1,1Z1,A,1,2.50\n")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    load_charge_files(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/ledger")
+    assert all(name.endswith(".zstd.parquet") for name in read_charge_table(spark, f"{scratch}/table").inputFiles())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+
+
 def test_long_sheet_is_read_row_by_row():
     content = workbook([["n"]] + [[i] for i in range(40_000)])
     tracemalloc.start()
