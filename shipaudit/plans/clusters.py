@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipaudit.operators import MAX_GROUP_ROWS, connected_components, hot_keys, salted_join
+from shipaudit.operators import MAX_GROUP_ROWS, connected_components, hot_keys, salted_join, with_position
 from shipaudit.session import materialize
 from shipaudit.sources.tables import read_table
 
@@ -42,21 +42,24 @@ def connected_packages(nodes: DataFrame, edges: DataFrame, max_group_rows: int =
     Keys and clusters of more than ``max_group_rows`` packages (a bulk order)
     are spread over several tasks wherever rows are joined to them.
     """
-    edges = materialize(edges)
+    # Packages are numbered in the order of their tracking numbers: the least number is the least package,
+    # and numbers are aggregated without the sorting that texts need.
+    numbered = materialize(with_position(nodes, ["tracking_number"], "node"))
+    edges = materialize(edges.join(numbered, "tracking_number").select("node", "key"))
     keys = materialize(
-        edges.groupBy("key").agg(F.count(F.lit(1)).alias("_size"), F.min("tracking_number").alias("first")).where("_size > 1")
+        edges.groupBy("key").agg(F.count(F.lit(1)).alias("_size"), F.min("node").alias("first")).where("_size > 1")
     )
     hot = hot_keys(keys, "key", "_size", max_group_rows)
-    stars = salted_join(edges, keys.drop("_size"), "key", hot, "tracking_number").select("tracking_number", "first")
+    stars = salted_join(edges, keys.drop("_size"), "key", hot, "node").select("node", "first")
     found = connected_components(stars, max_group_rows)
     labels = materialize(
-        nodes.join(found, nodes["tracking_number"] == found["node"], "left").select(
-            "tracking_number", F.coalesce("component", "tracking_number").alias("cluster_id")
-        )
+        numbered.join(found, "node", "left").select("tracking_number", F.coalesce("component", "node").alias("cluster"))
     )
-    sizes = materialize(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")))
-    large = hot_keys(sizes, "cluster_id", "cluster_size", max_group_rows)
-    return salted_join(labels, sizes, "cluster_id", large, "tracking_number").select(
+    sizes = labels.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))
+    names = numbered.select(F.col("node").alias("cluster"), F.col("tracking_number").alias("cluster_id"))
+    sizes = materialize(sizes.join(names, "cluster"))
+    large = hot_keys(sizes, "cluster", "cluster_size", max_group_rows)
+    return salted_join(labels, sizes, "cluster", large, "tracking_number").select(
         "tracking_number", "cluster_id", "cluster_size"
     )
 

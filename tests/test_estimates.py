@@ -122,6 +122,17 @@ def test_reference_clusters_match_union_find(spark, odd):
     assert got == union_find(nodes, edges)
 
 
+def test_clusters_are_found_on_numbers(spark, monkeypatch):
+    seen = []
+    find = clusters.connected_components
+    monkeypatch.setattr(clusters, "connected_components", lambda edges, *rest: seen.extend(edges.dtypes) or find(edges, *rest))
+    nodes = spark.createDataFrame([("1Zb",), ("1Za",), ("1ZB",), ("9",)], "tracking_number string")
+    edges = spark.createDataFrame([("1Zb", "x"), ("1ZB", "x"), ("1ZB", "y"), ("1Za", "y"), ("9", "z")], "tracking_number string, key string")
+    got = {tuple(r) for r in clusters.connected_packages(nodes, edges).collect()}
+    assert got == {("1ZB", "1ZB", 3), ("1Za", "1ZB", 3), ("1Zb", "1ZB", 3), ("9", "9", 1)}
+    assert {kind for _, kind in seen} == {"bigint"}
+
+
 def test_anomaly_scores_cover_every_line(spark, small):
     scores = charges_lines = read_table(spark, small, "charge_lines")
     scored = models.anomaly_scores(charges_lines)
